@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics.operators import lifecycle, marts, orders, spend
+from shopmetrics.operators import approx, lifecycle, marts, orders, quality, reports, spend
 from shopmetrics.settings import DEFAULT, KpiSettings
 from shopmetrics.sources.tables import EVENTS, ITEMS, ORDERS, PRODUCTS, USERS, load_sources
 
@@ -106,3 +106,92 @@ class KpiPipeline:
     @cached_property
     def brand_buyer_counts(self) -> DataFrame:
         return marts.brand_buyer_counts(self.cleansed_orders, self.settings)
+
+    # ------------------------------------------------------------ reports
+    def daily_active_users(self) -> DataFrame:
+        return reports.daily_active_users(self.daily_user_types)
+
+    def monthly_active_users(self) -> DataFrame:
+        return reports.monthly_active_users(self.monthly_user_types)
+
+    def retention_rates_daily(self) -> DataFrame:
+        return reports.retention_rates_daily(self.daily_user_types)
+
+    def cohort_monthly_retention(self) -> DataFrame:
+        return reports.cohort_monthly_retention(self.monthly_user_types)
+
+    def payer_conversion_daily(self) -> DataFrame:
+        return reports.payer_conversion_daily(self.daily_user_sales)
+
+    def spend_tier_daily(self) -> DataFrame:
+        return reports.spend_tier_daily(self.daily_user_sales)
+
+    def daily_sales_by_department(self) -> DataFrame:
+        return reports.daily_sales_by_department(self.cleansed_orders)
+
+    def daily_sales_by_country_segment(self) -> DataFrame:
+        return reports.daily_sales_by_country_segment(self.daily_user_sales)
+
+    def monthly_sales(self) -> DataFrame:
+        return reports.monthly_sales(self.cleansed_orders)
+
+    def monthly_brand_top10(self) -> DataFrame:
+        return reports.monthly_brand_top10(self.cleansed_orders)
+
+    def monthly_category_sales(self) -> DataFrame:
+        return reports.monthly_category_sales(self.cleansed_orders)
+
+    def user_lifetime_summary(self) -> DataFrame:
+        return reports.user_lifetime_summary(self.facts, self.settings)
+
+    def first_purchase(self) -> DataFrame:
+        return reports.first_purchase(self.facts)
+
+    def order_status_matrix(self) -> DataFrame:
+        return reports.order_status_matrix(self.orders, self.items, self.settings)
+
+    def unattributed_revenue_daily(self) -> DataFrame:
+        return reports.unattributed_revenue_daily(self.cleansed_orders, self.daily_sales)
+
+    def monthly_user_type_revenue(self) -> DataFrame:
+        return reports.monthly_user_type_revenue(self.cleansed_orders, self.monthly_user_types)
+
+    def source_quality_report(self) -> DataFrame:
+        return quality.source_quality_report(self.sources)
+
+    def duplicate_dimension_keys(self) -> DataFrame:
+        return quality.duplicate_dimension_keys(self.products, self.users)
+
+    def sales_reconciliation(self) -> DataFrame:
+        return quality.sales_reconciliation(
+            {
+                "cleansed_orders": (self.cleansed_orders, "sales_jpy"),
+                "daily_user_sales": (self.daily_user_sales, "sales"),
+                "daily_sales": (self.daily_sales, "sales"),
+                "daily_kpis": (self.daily_kpis, "sales"),
+                "monthly_country_kpis": (self.monthly_country_kpis(), "sales"),
+                "monthly_department_brand_sales": (self.monthly_department_brand_sales, "sales"),
+            }
+        )
+
+    def kpi_invariant_checks(self) -> DataFrame:
+        return quality.kpi_invariant_checks(
+            self.daily_user_types,
+            self.monthly_user_types,
+            self.daily_user_sales,
+            self.daily_kpis,
+            self.monthly_country_kpis(),
+        )
+
+    def approx_daily_active_users(self) -> DataFrame:
+        return approx.approx_daily_active_users(self.activity_days)
+
+    def approx_monthly_active_users_by_segment(self) -> DataFrame:
+        listed = spend.daily_user_sales_from_facts(self.activity_facts, self.users, self.settings)
+        return approx.approx_monthly_active_users_by_segment(listed)
+
+    def approx_brand_buyer_counts(self) -> DataFrame:
+        return approx.approx_brand_buyer_counts(self.cleansed_orders)
+
+    def approx_daily_spend_quartiles(self) -> DataFrame:
+        return approx.approx_daily_spend_quartiles(self.daily_user_sales, self.settings)
