@@ -189,3 +189,46 @@ def daily_kpis_date_not_null(spark: SparkSession, location: str, as_of: dt.date
     p = pipeline(spark, location)
     as_of = quality.default_as_of(p.orders) if as_of is None else as_of
     return quality.date_not_null_test(p.daily_kpis, as_of)
+
+
+# ----------------------------------------------------------------- builds
+
+
+def full_build(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Build and write all eight tables in full; one row per table with its row count."""
+    from shopmetrics.plans.build import KpiBuild
+    from shopmetrics.plans.workspace import fresh_dir
+
+    target = fresh_dir(spark, "full_build") if target is None else target
+    return KpiBuild(spark, load_sources(spark, location), target).full_build()
+
+
+def table_comments(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Build the tables with their descriptions registered, and list the stored descriptions.
+
+    One row per table (column_name NULL, the table description from the
+    catalog) and per described column (from the written files' metadata).
+    """
+    import uuid
+
+    from shopmetrics.plans import catalog, sinks
+    from shopmetrics.plans.build import KpiBuild
+    from shopmetrics.plans.workspace import fresh_dir
+
+    target = fresh_dir(spark, "table_comments") if target is None else target
+    database = f"kpi_{uuid.uuid4().hex[:8]}"
+    KpiBuild(spark, load_sources(spark, location), target, database=database).full_build()
+    rows = []
+    for spec in catalog.ALL_TABLES:
+        table = spark.catalog.getTable(f"{database}.{spec.name}")
+        rows.append((spec.name, None, table.description))
+        stored = sinks.column_comments(spark.read.parquet(sinks.table_path(target, spec.name)))
+        rows += [(spec.name, c, stored[c]) for c in spec.columns if c in stored]
+    return spark.createDataFrame(rows, "table_name string, column_name string, comment string")
+
+
+def daily_kpis_replayed_refresh(spark: SparkSession, location: str) -> DataFrame:
+    """The daily KPI mart as one incremental refresh per day over all history leaves it."""
+    from shopmetrics.plans.replay import replayed_daily_kpis
+
+    return replayed_daily_kpis(load_sources(spark, location))

@@ -24,11 +24,12 @@ CLEANSED_ORDER_COLUMNS = (
 )
 
 
-def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+def order_lines(orders: DataFrame, items: DataFrame, with_item_time: bool = False) -> DataFrame:
     """Every order left-joined to its lines; orders without lines keep one row.
 
     Lines whose order is unknown are dropped. Repeated rows on either side
-    multiply, as the source rows are taken as they are.
+    multiply, as the source rows are taken as they are. ``with_item_time``
+    keeps the line's own creation time as ``item_created_at``.
     """
     o = orders.select(
         "order_id",
@@ -42,6 +43,7 @@ def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
         "inventory_item_id",
         F.col("status").alias("item_status"),
         "sale_price",
+        *([F.col("created_at").alias("item_created_at")] if with_item_time else []),
     )
     return o.join(i, "order_id", "left")
 
@@ -51,6 +53,7 @@ def cleansed_orders(
     items: DataFrame,
     products: DataFrame,
     settings: KpiSettings = DEFAULT,
+    with_item_time: bool = False,
 ) -> DataFrame:
     """Kept order lines with product attributes, JST order time and yen amount.
 
@@ -60,7 +63,7 @@ def cleansed_orders(
     columns, and the product lookup after it is a broadcast of the small
     catalog, so the large sides shuffle once, on order_id.
     """
-    lines = order_lines(orders, items).where(
+    lines = order_lines(orders, items, with_item_time).where(
         live_line("item_status", "order_status", settings.void_statuses)
     )
     catalog = products.select(
@@ -82,6 +85,7 @@ def cleansed_orders(
         "product_name",
         "product_brand",
         "product_department",
+        *(["item_created_at"] if with_item_time else []),
     )
 
 

@@ -41,6 +41,9 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
     EVENTS: {"user_id": "bigint", "created_at": "instant"},
 }
 
+# Timestamps read as instants wherever a source carries them, required or not.
+OPTIONAL_INSTANTS = ("created_at",)
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _NUMERIC = _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -83,8 +86,10 @@ def conform(df: DataFrame, name: str, required: Mapping[str, str] | None = None)
                 f"source {name!r} column {column!r} has type {fields[column].simpleString()}, "
                 f"which cannot be read as {kind}"
             )
+    kinds = {c: "instant" for c in OPTIONAL_INSTANTS if c in fields and _readable("instant", fields[c])}
+    kinds.update(required)
     exprs = [
-        _cast(f.name, required[f.name], f.dataType) if f.name in required else F.col(f.name)
+        _cast(f.name, kinds[f.name], f.dataType) if f.name in kinds else F.col(f.name)
         for f in df.schema.fields
     ]
     return df.select(*exprs)
