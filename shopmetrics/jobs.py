@@ -232,3 +232,37 @@ def daily_kpis_replayed_refresh(spark: SparkSession, location: str) -> DataFrame
     from shopmetrics.plans.replay import replayed_daily_kpis
 
     return replayed_daily_kpis(load_sources(spark, location))
+
+
+# ------------------------------------------------------------- predictive
+
+
+def retention_propensity(spark: SparkSession, location: str) -> DataFrame:
+    """Scores of recent user-days for a return within seven days."""
+    from shopmetrics.operators import models
+
+    p = pipeline(spark, location)
+    return models.retention_propensity(p.facts, quality.default_as_of(p.orders), p.settings)
+
+
+def payer_propensity(spark: SparkSession, location: str) -> DataFrame:
+    """Scores of recently active users for spend in the next 30 days."""
+    from shopmetrics.operators import models
+
+    p = pipeline(spark, location)
+    return models.payer_propensity(p.facts, quality.default_as_of(p.orders))
+
+
+def daily_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Four weeks of forecast daily yen revenue and buyers."""
+    from shopmetrics.operators import models
+
+    return models.daily_revenue_forecast(pipeline(spark, location).daily_sales)
+
+
+def user_spend_segments(spark: SparkSession, location: str) -> DataFrame:
+    """Behavioural segments of users by recency, frequency and spend."""
+    from shopmetrics.operators import models
+
+    p = pipeline(spark, location)
+    return models.user_spend_segments(p.facts, quality.default_as_of(p.orders))
