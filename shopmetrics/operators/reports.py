@@ -19,11 +19,12 @@ from shopmetrics.operators.marts import FLAG_COLUMNS, ratio
 from shopmetrics.operators.orders import order_lines
 from shopmetrics.settings import DEFAULT, KpiSettings
 
-_UID = F.col("user_id")
+def _uid():
+    return F.col("user_id")
 
 
 def _known(df: DataFrame) -> DataFrame:
-    return df.where(_UID.isNotNull())
+    return df.where(_uid().isNotNull())
 
 
 # ------------------------------------------------------------ activity
@@ -35,10 +36,10 @@ def daily_active_users(user_days: DataFrame) -> DataFrame:
     return (
         user_days.groupBy("date")
         .agg(
-            F.count(_UID).alias("dau"),
-            F.count(F.when(t == S.USER_TYPE_NEW, _UID)).alias("new_uu"),
-            F.count(F.when(t == S.USER_TYPE_RETURNING, _UID)).alias("returning_uu"),
-            F.count(F.when(t == S.USER_TYPE_EXISTING, _UID)).alias("existing_uu"),
+            F.count(_uid()).alias("dau"),
+            F.count(F.when(t == S.USER_TYPE_NEW, _uid())).alias("new_uu"),
+            F.count(F.when(t == S.USER_TYPE_RETURNING, _uid())).alias("returning_uu"),
+            F.count(F.when(t == S.USER_TYPE_EXISTING, _uid())).alias("existing_uu"),
         )
         .select("date", "dau", "new_uu", "returning_uu", "existing_uu")
     )
@@ -46,7 +47,7 @@ def daily_active_users(user_days: DataFrame) -> DataFrame:
 
 def monthly_active_users(user_months: DataFrame) -> DataFrame:
     """Distinct active users per month and monthly lifecycle type."""
-    return user_months.groupBy("month", "user_type").agg(F.count(_UID).alias("mau")).select("month", "user_type", "mau")
+    return user_months.groupBy("month", "user_type").agg(F.count(_uid()).alias("mau")).select("month", "user_type", "mau")
 
 
 def retention_rates_daily(user_days: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def cohort_monthly_retention(user_months: DataFrame) -> DataFrame:
         F.months_between("month", "cohort_month").cast("bigint").alias("months_since"),
         "user_id",
     )
-    counts = tagged.groupBy("cohort_month", "months_since").agg(F.count(_UID).alias("active_users"))
+    counts = tagged.groupBy("cohort_month", "months_since").agg(F.count(_uid()).alias("active_users"))
     sizes = counts.where(F.col("months_since") == 0).select(
         "cohort_month", F.col("active_users").alias("cohort_users")
     )
@@ -132,8 +133,8 @@ def payer_conversion_daily(user_sales: DataFrame) -> DataFrame:
         F.sum("sales").alias("sales"), F.max(F.col("sales") > 0).alias("_paid")
     )
     agg = per_user.groupBy("date").agg(
-        F.count(_UID).alias("dau"),
-        F.count(F.when(F.col("_paid"), _UID)).alias("payers"),
+        F.count(_uid()).alias("dau"),
+        F.count(F.when(F.col("_paid"), _uid())).alias("payers"),
         F.sum("sales").alias("sales"),
     )
     return agg.select("date", "dau", "payers", ratio("payers", "dau").alias("conversion"), "sales")
@@ -148,10 +149,10 @@ def spend_tier_daily(user_sales: DataFrame) -> DataFrame:
         F.max(F.col("sales") > 0).alias("_paid"),
     )
     return per_user.groupBy(*keys).agg(
-        F.count(_UID).alias("users"),
+        F.count(_uid()).alias("users"),
         F.sum("_rows").alias("rows"),
         F.sum("sales").alias("sales"),
-        F.count(F.when(F.col("_paid"), _UID)).alias("payers"),
+        F.count(F.when(F.col("_paid"), _uid())).alias("payers"),
     ).select("date", "past_d30_payment_segment", "users", "rows", "sales", "payers")
 
 
@@ -162,8 +163,8 @@ def daily_sales_by_country_segment(user_sales: DataFrame) -> DataFrame:
         "date", country_segment("country").alias("country_segment"), "user_id", "sales"
     ).groupBy(*keys, "user_id").agg(F.sum("sales").alias("sales"), F.max(F.col("sales") > 0).alias("_paid"))
     agg = per_user.groupBy(*keys).agg(
-        F.count(_UID).alias("dau"),
-        F.count(F.when(F.col("_paid"), _UID)).alias("payers"),
+        F.count(_uid()).alias("dau"),
+        F.count(F.when(F.col("_paid"), _uid())).alias("payers"),
         F.sum("sales").alias("sales"),
     )
     return agg.select(*keys, "dau", "payers", "sales", ratio("sales", "payers").alias("arppu"))
@@ -234,14 +235,14 @@ def monthly_user_type_revenue(lines: DataFrame, user_months: DataFrame) -> DataF
         F.sum("sales_jpy").alias("sales")
     )
     typed = per_user.join(user_months.select("month", "user_id", "user_type"), ["user_id", "month"], "left")
-    agg = typed.groupBy("month", "user_type").agg(F.sum("sales").alias("sales"), F.count(_UID).alias("buyers"))
+    agg = typed.groupBy("month", "user_type").agg(F.sum("sales").alias("sales"), F.count(_uid()).alias("buyers"))
     return agg.select("month", "user_type", "sales", "buyers", ratio("sales", "buyers").alias("arppu"))
 
 
 def unattributed_revenue_daily(lines: DataFrame, daily: DataFrame) -> DataFrame:
     """Kept revenue per day from orders without a user, and its share of the day's sales."""
     anon = (
-        lines.where(_UID.isNull())
+        lines.where(_uid().isNull())
         .groupBy(F.to_date("order_time_jst").alias("date"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_jpy").alias("sales"))
     )
@@ -264,3 +265,187 @@ def order_status_matrix(orders: DataFrame, items: DataFrame, settings: KpiSettin
         "rows",
         "sales_jpy",
     )
+
+
+def _reference_sql() -> dict[str, str]:
+    from shopmetrics.operators.lifecycle import DAILY_USER_TYPES_SQL, MONTHLY_USER_TYPES_SQL
+    from shopmetrics.operators.marts import DAILY_SALES_SQL
+    from shopmetrics.operators.orders import CLEANSED_ORDERS_SQL
+    from shopmetrics.operators.spend import DAILY_USER_SALES_SQL
+
+    segment = (
+        "CASE WHEN country = 'Japan' THEN '国内' WHEN country = 'United States' THEN 'US' "
+        "ELSE 'その他海外' END"
+    )
+    return {
+        "daily_active_users": f"""
+WITH t AS ({DAILY_USER_TYPES_SQL})
+SELECT date,
+    count(DISTINCT user_id) AS dau,
+    count(DISTINCT CASE WHEN user_type = '新規' THEN user_id END) AS new_uu,
+    count(DISTINCT CASE WHEN user_type = '復帰' THEN user_id END) AS returning_uu,
+    count(DISTINCT CASE WHEN user_type = '既存' THEN user_id END) AS existing_uu
+FROM t GROUP BY 1
+""",
+        "monthly_active_users": f"""
+WITH m AS ({MONTHLY_USER_TYPES_SQL})
+SELECT month, user_type, count(DISTINCT user_id) AS mau FROM m GROUP BY 1, 2
+""",
+        "retention_rates_daily": f"""
+WITH t AS ({DAILY_USER_TYPES_SQL})
+SELECT date, user_type, count(*) AS users,
+    sum(d1_access_flg) / count(*) AS d1_rate,
+    sum(d1_3_access_flg) / count(*) AS d1_3_rate,
+    sum(d1_7_access_flg) / count(*) AS d1_7_rate,
+    sum(d1_14_access_flg) / count(*) AS d1_14_rate
+FROM t WHERE user_id IS NOT NULL GROUP BY 1, 2
+""",
+        "cohort_monthly_retention": f"""
+WITH m AS (SELECT * FROM ({MONTHLY_USER_TYPES_SQL}) x WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY 1),
+act AS (
+    SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, m.month) AS BIGINT) AS months_since,
+        count(DISTINCT m.user_id) AS active_users
+    FROM m JOIN c ON m.user_id = c.user_id GROUP BY 1, 2
+)
+SELECT a.cohort_month, a.months_since, s.cohort_users, a.active_users,
+    CAST(a.active_users AS DOUBLE) / s.cohort_users AS retention
+FROM act a JOIN sizes s ON a.cohort_month = s.cohort_month
+""",
+        "payer_conversion_daily": f"""
+WITH s AS (SELECT * FROM ({DAILY_USER_SALES_SQL}) x WHERE user_id IS NOT NULL)
+SELECT date, count(DISTINCT user_id) AS dau,
+    count(DISTINCT CASE WHEN sales > 0 THEN user_id END) AS payers,
+    CAST(count(DISTINCT CASE WHEN sales > 0 THEN user_id END) AS DOUBLE) / count(DISTINCT user_id) AS conversion,
+    sum(sales) AS sales
+FROM s GROUP BY 1
+""",
+        "spend_tier_daily": f"""
+WITH s AS ({DAILY_USER_SALES_SQL})
+SELECT date, past_d30_payment_segment,
+    count(DISTINCT user_id) AS users, count(*) AS rows, sum(sales) AS sales,
+    count(DISTINCT CASE WHEN sales > 0 THEN user_id END) AS payers
+FROM s GROUP BY 1, 2
+""",
+        "daily_sales_by_department": f"""
+WITH c AS ({CLEANSED_ORDERS_SQL})
+SELECT CAST(order_time_jst AS DATE) AS date, product_department AS department,
+    sum(sales_jpy) AS sales, count(product_id) AS lines, count(DISTINCT user_id) AS buyers
+FROM c GROUP BY 1, 2
+""",
+        "daily_sales_by_country_segment": f"""
+WITH s AS ({DAILY_USER_SALES_SQL})
+SELECT date, {segment} AS country_segment,
+    count(DISTINCT user_id) AS dau,
+    count(DISTINCT CASE WHEN sales > 0 THEN user_id END) AS payers,
+    sum(sales) AS sales,
+    CASE WHEN count(DISTINCT CASE WHEN sales > 0 THEN user_id END) = 0 THEN NULL
+         ELSE sum(sales) / count(DISTINCT CASE WHEN sales > 0 THEN user_id END) END AS arppu
+FROM s GROUP BY 1, 2
+""",
+        "monthly_sales": f"""
+WITH c AS ({CLEANSED_ORDERS_SQL})
+SELECT CAST(date_trunc('month', order_time_jst) AS DATE) AS month,
+    sum(sales_jpy) AS sales, count(DISTINCT user_id) AS payment_uu,
+    CASE WHEN count(DISTINCT user_id) = 0 THEN NULL
+         ELSE sum(sales_jpy) / count(DISTINCT user_id) END AS arppu
+FROM c GROUP BY 1
+""",
+        "monthly_brand_top10": f"""
+WITH c AS ({CLEANSED_ORDERS_SQL}),
+b AS (
+    SELECT CAST(date_trunc('month', order_time_jst) AS DATE) AS month, product_department AS department,
+        product_brand AS brand, sum(sales_jpy) AS sales, count(DISTINCT user_id) AS buyers
+    FROM c WHERE product_brand IS NOT NULL AND sales_jpy IS NOT NULL GROUP BY 1, 2, 3
+),
+r AS (
+    SELECT *, row_number() OVER (PARTITION BY month, department ORDER BY sales DESC, brand ASC) AS brand_rank
+    FROM b
+)
+SELECT month, department, CAST(brand_rank AS BIGINT) AS brand_rank, brand, sales, buyers
+FROM r WHERE brand_rank <= 10
+""",
+        "monthly_category_sales": f"""
+WITH c AS ({CLEANSED_ORDERS_SQL})
+SELECT CAST(date_trunc('month', order_time_jst) AS DATE) AS month, product_department AS department,
+    product_category AS category, sum(sales_jpy) AS sales, count(product_id) AS lines,
+    count(DISTINCT user_id) AS buyers
+FROM c GROUP BY 1, 2, 3
+""",
+        "user_lifetime_summary": f"""
+WITH t AS ({DAILY_USER_TYPES_SQL}),
+c AS ({CLEANSED_ORDERS_SQL}),
+s AS (SELECT user_id, CAST(order_time_jst AS DATE) AS date, sum(sales_jpy) AS sales FROM c GROUP BY 1, 2)
+SELECT t.user_id, min(t.date) AS first_active_date, max(t.date) AS last_active_date,
+    count(*) AS active_days, CAST(sum(coalesce(s.sales, 0)) AS DOUBLE) AS lifetime_sales,
+    count(*) FILTER (WHERE s.sales > 0) AS paying_days,
+    count(*) FILTER (WHERE t.user_type = '復帰') AS returns
+FROM t LEFT JOIN s ON t.user_id = s.user_id AND t.date = s.date
+WHERE t.user_id IS NOT NULL GROUP BY 1
+""",
+        "first_purchase": f"""
+WITH t AS ({DAILY_USER_TYPES_SQL}),
+c AS ({CLEANSED_ORDERS_SQL}),
+s AS (
+    SELECT user_id, CAST(order_time_jst AS DATE) AS date, sum(sales_jpy) AS sales
+    FROM c WHERE user_id IS NOT NULL GROUP BY 1, 2
+),
+p AS (SELECT user_id, min(date) AS first_purchase_date FROM s WHERE sales > 0 GROUP BY 1),
+f AS (SELECT user_id, min(date) AS first_active_date FROM t WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT p.user_id, f.first_active_date, p.first_purchase_date,
+    CAST(p.first_purchase_date - f.first_active_date AS BIGINT) AS days_to_first_purchase,
+    s.sales AS first_purchase_sales
+FROM p JOIN f ON p.user_id = f.user_id
+JOIN s ON s.user_id = p.user_id AND s.date = p.first_purchase_date
+""",
+        "order_status_matrix": """
+SELECT o.status AS order_status, i.status AS item_status,
+    coalesce(i.status NOT IN ('Cancelled', 'Returned') OR o.status NOT IN ('Cancelled', 'Returned'), false) AS kept,
+    count(*) AS rows, sum(i.sale_price * 150) AS sales_jpy
+FROM shop_orders o LEFT JOIN order_items i ON o.order_id = i.order_id
+GROUP BY 1, 2
+""",
+        "unattributed_revenue_daily": f"""
+WITH c AS ({CLEANSED_ORDERS_SQL}),
+d AS ({DAILY_SALES_SQL}),
+a AS (
+    SELECT CAST(order_time_jst AS DATE) AS date, count(*) AS lines, sum(sales_jpy) AS sales
+    FROM c WHERE user_id IS NULL GROUP BY 1
+)
+SELECT a.date, a.lines, a.sales,
+    CASE WHEN d.sales = 0 THEN NULL ELSE a.sales / d.sales END AS share
+FROM a LEFT JOIN d ON a.date = d.date
+""",
+        "monthly_user_type_revenue": f"""
+WITH c AS ({CLEANSED_ORDERS_SQL}),
+m AS ({MONTHLY_USER_TYPES_SQL}),
+l AS (SELECT *, CAST(date_trunc('month', order_time_jst) AS DATE) AS month FROM c)
+SELECT l.month, m.user_type, sum(l.sales_jpy) AS sales, count(DISTINCT l.user_id) AS buyers,
+    CASE WHEN count(DISTINCT l.user_id) = 0 THEN NULL
+         ELSE sum(l.sales_jpy) / count(DISTINCT l.user_id) END AS arppu
+FROM l LEFT JOIN m ON l.user_id = m.user_id AND l.month = m.month
+GROUP BY 1, 2
+""",
+    }
+
+
+_SQL = _reference_sql()
+
+# Reference SQL of the reports over the raw tables, used to test the jobs.
+DAILY_ACTIVE_USERS_SQL = _SQL["daily_active_users"]
+MONTHLY_ACTIVE_USERS_SQL = _SQL["monthly_active_users"]
+RETENTION_RATES_DAILY_SQL = _SQL["retention_rates_daily"]
+COHORT_MONTHLY_RETENTION_SQL = _SQL["cohort_monthly_retention"]
+PAYER_CONVERSION_DAILY_SQL = _SQL["payer_conversion_daily"]
+SPEND_TIER_DAILY_SQL = _SQL["spend_tier_daily"]
+DAILY_SALES_BY_DEPARTMENT_SQL = _SQL["daily_sales_by_department"]
+DAILY_SALES_BY_COUNTRY_SEGMENT_SQL = _SQL["daily_sales_by_country_segment"]
+MONTHLY_SALES_SQL = _SQL["monthly_sales"]
+MONTHLY_BRAND_TOP10_SQL = _SQL["monthly_brand_top10"]
+MONTHLY_CATEGORY_SALES_SQL = _SQL["monthly_category_sales"]
+USER_LIFETIME_SUMMARY_SQL = _SQL["user_lifetime_summary"]
+FIRST_PURCHASE_SQL = _SQL["first_purchase"]
+ORDER_STATUS_MATRIX_SQL = _SQL["order_status_matrix"]
+UNATTRIBUTED_REVENUE_DAILY_SQL = _SQL["unattributed_revenue_daily"]
+MONTHLY_USER_TYPE_REVENUE_SQL = _SQL["monthly_user_type_revenue"]
