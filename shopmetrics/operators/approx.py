@@ -23,8 +23,11 @@ from shopmetrics.operators.joins import null_safe_join
 from shopmetrics.operators.quantiles import approx_quantiles
 from shopmetrics.settings import DEFAULT, KpiSettings
 
-# Relative standard deviation of the sketches: 4 standard deviations stay
-# within the 2% (daily, monthly) and 5% (brand) error budgets.
+# Relative standard deviation asked of the sketches. 0.005 gives 2^16
+# registers, a standard error of about 0.41%, so the 2% budget of the daily
+# and monthly counts is almost 5 of them and holds over thousands of days;
+# 0.0125 gives 2^13 registers (about 1.15%, over 4 of them within the 5%
+# budget of brand counts, whose groups are far more numerous and smaller).
 RSD_TIGHT = 0.005
 RSD_BRAND = 0.0125
 EXACT_BELOW = 200
