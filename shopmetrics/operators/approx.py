@@ -56,7 +56,11 @@ def approx_distinct_users(
 
 
 def approx_daily_active_users(activity: DataFrame) -> DataFrame:
-    """Estimated distinct active users per JST day from the activity pairs."""
+    """Estimated distinct active users per JST day from raw activity rows.
+
+    Repeats need no removal first: a sketch ignores them, so the rows go
+    straight into map-side sketches and only the sketches are shuffled.
+    """
     return approx_distinct_users(activity, ["date"], name="dau_estimate")
 
 

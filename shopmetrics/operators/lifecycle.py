@@ -51,9 +51,14 @@ def event_activity(events: DataFrame, settings: KpiSettings = DEFAULT) -> DataFr
     )
 
 
+def activity_rows(orders: DataFrame, events: DataFrame, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Every (user_id, date) activity row of orders and events, repeats kept."""
+    return order_activity(orders, settings).unionByName(event_activity(events, settings))
+
+
 def activity_days(orders: DataFrame, events: DataFrame, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Distinct active (user_id, date) pairs merged from orders and events."""
-    return order_activity(orders, settings).unionByName(event_activity(events, settings)).distinct()
+    return activity_rows(orders, events, settings).distinct()
 
 
 def user_window() -> Window:

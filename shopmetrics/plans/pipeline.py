@@ -184,7 +184,7 @@ class KpiPipeline:
         )
 
     def approx_daily_active_users(self) -> DataFrame:
-        return approx.approx_daily_active_users(self.activity_days)
+        return approx.approx_daily_active_users(lifecycle.activity_rows(self.orders, self.events, self.settings))
 
     def approx_monthly_active_users_by_segment(self) -> DataFrame:
         listed = spend.daily_user_sales_from_facts(self.activity_facts, self.users, self.settings)
