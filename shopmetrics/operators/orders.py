@@ -30,6 +30,13 @@ def order_lines(orders: DataFrame, items: DataFrame, with_item_time: bool = Fals
     Lines whose order is unknown are dropped. Repeated rows on either side
     multiply, as the source rows are taken as they are. ``with_item_time``
     keeps the line's own creation time as ``item_created_at``.
+
+    The left join is written as an inner join plus the orders without lines,
+    which is the same set of rows. A single order id can carry a large share
+    of all lines; adaptive execution may split a skewed partition on either
+    side of an inner join, but never the line side of a left outer join.
+    The orders without lines come from an anti join with the lines' distinct
+    order ids, whose partial aggregate collapses a hot id before the shuffle.
     """
     o = orders.select(
         "order_id",
@@ -37,15 +44,20 @@ def order_lines(orders: DataFrame, items: DataFrame, with_item_time: bool = Fals
         F.col("status").alias("order_status"),
         "created_at",
     )
-    i = items.select(
-        "order_id",
-        "product_id",
-        "inventory_item_id",
-        F.col("status").alias("item_status"),
-        "sale_price",
-        *([F.col("created_at").alias("item_created_at")] if with_item_time else []),
+    line_columns = {
+        "product_id": F.col("product_id"),
+        "inventory_item_id": F.col("inventory_item_id"),
+        "item_status": F.col("status"),
+        "sale_price": F.col("sale_price"),
+        **({"item_created_at": F.col("created_at")} if with_item_time else {}),
+    }
+    i = items.select("order_id", *[c.alias(n) for n, c in line_columns.items()])
+    matched = o.join(i, "order_id", "inner")
+    lineless = o.join(items.select("order_id").distinct(), "order_id", "left_anti").select(
+        *o.columns,
+        *[F.lit(None).cast(i.schema[n].dataType).alias(n) for n in line_columns],
     )
-    return o.join(i, "order_id", "left")
+    return matched.unionByName(lineless)
 
 
 def cleansed_orders(
