@@ -8,21 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics.llm.exact_dedup import exact_groups
+from shopmetrics.llm.labelled import labelled_sample
 from shopmetrics.llm.mixing import mixture
+from shopmetrics.llm.near_dedup import near_groups
 from shopmetrics.llm.packing import pack
+from shopmetrics.llm.tables import read
+from shopmetrics.llm.toxicity import PER_CLASS, toxicity_scores
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    return docs
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id, null included, is among ``ids``."""
+    return docs.alias("d").join(ids.select("doc_id").distinct().alias("i"), F.expr("cast(d.doc_id as bigint) <=> i.doc_id"), "left_semi")
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    return docs
+def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Documents that score below 0.3, by a lexicon learned from all labels."""
+    sample = labelled_sample(docs, read(spark, location, "labels"), "toxic", PER_CLASS)
+    return _only(docs, toxicity_scores(docs, sample).where("score < 0.3"))
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id, null included, is among ``ids``."""
-    return docs.alias("d").join(ids.select("doc_id").distinct().alias("i"), F.expr("cast(d.doc_id as bigint) <=> i.doc_id"), "left_semi")
+def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """One document of each group that shares 80 % of its five-word shingles."""
+    return _only(docs, near_groups(docs).where("kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
