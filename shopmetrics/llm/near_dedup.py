@@ -82,21 +82,21 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
-def linked(count: int, like: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all of ``count`` items that any links connect.
+def linked(count: int, like: Callable[[int, np.ndarray], np.ndarray]) -> list[list[int]]:
+    """The groups of two or more of ``count`` items that links connect.
 
     ``like(i, others)`` tells which of the others item i is linked to. Items
     that are reached already are not compared with each other again.
     """
     out, left = [], np.arange(count)
     while len(left):
-        reached, left = [left[0]], left[1:]
-        while reached and len(left):
-            item = reached.pop()
-            hit = like(item, left)
-            out.extend((item, other) for other in left[hit])
-            reached.extend(left[hit])
-            left = left[~hit]
+        group, left, done = [int(left[0])], left[1:], 0
+        while done < len(group) and len(left):
+            hit = like(group[done], left)
+            group.extend(left[hit].tolist())
+            left, done = left[~hit], done + 1
+        if len(group) > 1:
+            out.append(group)
     return out
 
 
@@ -118,16 +118,16 @@ def dealt(members: DataFrame, most: int) -> DataFrame:
 
 
 def _links(blocks: DataFrame, likeness: Callable[[pa.Array], tuple[int, Callable]]) -> DataFrame:
-    """a, b: links within each block, by ``likeness`` of its payloads."""
+    """a, b: each document linked within a block, by ``likeness``, and its group's first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [], []
             for row in range(batch.num_rows):
                 ids = batch.column("ids")[row].values.to_numpy(zero_copy_only=False)
-                for x, y in linked(len(ids), likeness(batch.column("payloads")[row].values)):
-                    a.append(ids[x])
-                    b.append(ids[y])
+                for group in linked(len(ids), likeness(batch.column("payloads")[row].values)):
+                    a.extend(ids[group])
+                    b.extend([ids[group].min()] * len(group))
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return blocks.mapInArrow(run, "a long, b long")
@@ -207,7 +207,9 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     entries = first.select(F.explode("bands").alias("group"), "doc_id")
     buckets = entries.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("size > 1")
     buckets = stored(buckets.groupBy("size", "members").agg(F.min("group").alias("group")).drop("members"), "near-buckets")
-    meeting = first.select(F.explode("bands").alias("group"), "doc_id", F.col("signature").alias("payload")).join(buckets, "group")
+    # Only documents that meet others take their signature along. The merge join
+    # lets Spark split a bucket that holds much of the corpus.
+    meeting = entries.join(buckets.hint("merge"), "group").join(first.select("doc_id", F.col("signature").alias("payload")), "doc_id")
     share = percent / 100
     least = share - DOUBT * math.sqrt(share * (1 - share) / HASHES)
     likely = connected_components(_links(dealt(meeting, SIGNATURE_BLOCK), by_signature(least)))

@@ -26,8 +26,8 @@ DIMENSIONS, BITS = 4, 8
 #: Low key bits from the id, so that a large group of copies can be split between tasks.
 TIE_BITS = 20
 SEQUENCE = 2048
-#: Words whose token ids a task remembers before it starts afresh.
-CACHED_WORDS = 400_000
+#: Words whose token ids a task remembers before it forgets those not used lately.
+CACHED_WORDS = 300_000
 
 
 def hilbert_key(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -59,12 +59,19 @@ def hilbert_key(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level tokenizers write bytes that are not printable: as letters from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in printable)}
+
+
 class WordTokenizer:
-    """Token ids of whole texts, by a tokenizer that never joins two words.
+    """Token ids of whole texts, remembered by word.
 
-    Encodes each distinct word once and remembers its ids as bytes. Only the
-    plain blank and line break part words here; the tokenizer itself treats
-    any other white space.
+    Made for byte-level tokenizers that lower-case a text, drop its white space
+    and part letters from other signs: no token then reaches over two words. A
+    word of Latin letters goes straight to the tokenizer's merge rules, without
+    or with a full stop or comma after it; all others take the whole way.
     """
 
     def __init__(self, definition: str, cached: int = CACHED_WORDS):
@@ -73,23 +80,42 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.cached, self.known = cached, {}
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.cached, self.known, self.older = cached, {}, {}
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.kind).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of ``words`` to the known ones."""
+        if len(self.known) > self.cached:
+            self.known, self.older = {}, self.known
+        rest = []
+        for word in words - self.known.keys():
+            if (ids := self.older.get(word)) is None:
+                end = word[-1:] if word[-1:] in (".", ",") else ""
+                plain = word.removesuffix(end).lower()
+                if not plain.isalpha() or max(plain) > "\xff" or max(word) > "\xff":
+                    rest.append(word)
+                    continue
+                ids = self.known.get(plain) or self.older.get(plain)
+                if ids is None:
+                    spelled = plain if plain.isascii() else plain.encode().decode("latin-1").translate(self.letters)
+                    ids = self._packed([token.id for token in self.model.tokenize(spelled)])
+                if end:
+                    self.known[plain] = ids
+                    ids += self._packed([token.id for token in self.model.tokenize(end)])
+            self.known[word] = ids
+        for at in range(0, len(rest), 10_000):
+            part = rest[at : at + 10_000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = self._packed(found.ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, in little-endian numbers of ``kind``."""
-        out = []
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = list({w for w in words if w not in self.known})
-            if new:
-                if len(self.known) > self.cached:
-                    self.known, new = {}, list(set(words))
-                for at in range(0, len(new), 10_000):
-                    part = new[at : at + 10_000]
-                    for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                        self.known[word] = np.array(found.ids, self.kind).tobytes()
-            out.append(b"".join(map(self.known.__getitem__, words)))
-        return out
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        self._learn(set().union(*words))
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
 def curve_cells(ids: list[np.ndarray], projection: np.ndarray) -> np.ndarray:
@@ -112,8 +138,8 @@ def tokenized(docs: DataFrame, tokenizer: Broadcast, end_id: int) -> DataFrame:
         end = np.array([end_id], words.kind).tobytes()
         projection = np.random.default_rng(7).standard_normal((4096, DIMENSIONS))
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, 200):
+                batch = whole.slice(at, 200)
                 ids = [x + end for x in words.encode(batch.column("text").to_pylist())]
                 key = hilbert_key(curve_cells([np.frombuffer(x, words.kind) for x in ids], projection))
                 key = (key << TIE_BITS) | batch.column("tie").to_numpy()
