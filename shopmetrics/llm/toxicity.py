@@ -43,7 +43,7 @@ SPACED = re.compile(rf"(?<![^\W_])[^\W_@$!|+€](?:[ ._*-](?:[^\W_]|[@$!|+€]))
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 SYMBOLS = 64
 #: Labelled documents of each class that a lexicon learns from.
-PER_CLASS = 5000
+PER_CLASS = 2000
 BEGINNINGS = (4, 5, 6, 7)
 #: Restored words that a task remembers before it starts afresh.
 CACHED_WORDS = 200_000
