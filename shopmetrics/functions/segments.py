@@ -57,7 +57,7 @@ def retention_flag_name(horizon: int) -> str:
 
 def spend_tier(amount: Column | str, tiers=S.SPEND_TIERS, none_label: str = S.SPEND_TIER_NONE) -> Column:
     """Label of the highest tier whose lower bound the amount reaches."""
-    amt = _col(amount)
+    amt = F.round(_col(amount), 4)  # sums of doubles can miss a whole bound by their last digits
     expr = None
     for bound, label in tiers:
         expr = F.when(amt >= bound, F.lit(label)) if expr is None else expr.when(amt >= bound, F.lit(label))

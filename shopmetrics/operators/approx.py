@@ -12,6 +12,7 @@ with their (small) key list.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,8 @@ def approx_distinct_users(
 ) -> DataFrame:
     """Estimated distinct non-NULL users per group, exact for small groups."""
     keys = list(keys)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(user, rsd).alias("_est"))
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    est = df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(user, registers)).alias("_est"))
     small = est.where(F.col("_est") < exact_below).select(*keys)
     exact = (
         null_safe_join(df.select(*keys, user), small, keys, "left_semi")

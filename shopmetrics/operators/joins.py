@@ -1,27 +1,10 @@
-"""Join helpers: dimension lookups with a checked broadcast and null-safe keys."""
+"""Joins on keys that may be null."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A dimension is broadcast only when it has at most this many rows. The
-# product catalog (tens of thousands of rows, not growing with the facts) is
-# far below it; a user table at full scale is far above it and is joined by
-# shuffle instead, with adaptive execution free to demote it at run time.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast when its row count is within the bound.
-
-    Counting a Parquet dimension reads only file footers, so the check is
-    cheap; above the bound the frame is returned unchanged and Spark picks a
-    shuffled join.
-    """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
 
 
 def null_safe_join(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.segments import live_line
 from shopmetrics.functions.time import local_datetime
-from shopmetrics.operators.joins import broadcast_if_small
 from shopmetrics.settings import DEFAULT, KpiSettings
 
 CLEANSED_ORDER_COLUMNS = (
@@ -85,7 +84,7 @@ def cleansed_orders(
         F.col("brand").alias("product_brand"),
         F.col("department").alias("product_department"),
     )
-    joined = lines.join(broadcast_if_small(catalog), "product_id", "left")
+    joined = lines.join(catalog, "product_id", "left")
     return joined.select(
         "order_id",
         "user_id",

@@ -251,6 +251,6 @@ def kpi_invariant_checks(
 
 
 def default_as_of(orders: DataFrame, offset_hours: int = S.JST_OFFSET_HOURS) -> dt.date:
-    """The latest JST date in the orders source (one scalar)."""
+    """The latest JST date in the orders source (one scalar); today without any order."""
     row = orders.agg(F.max(local_date("created_at", offset_hours)).alias("d")).first()
-    return as_date(row["d"])
+    return as_date(row["d"] or dt.date.today())

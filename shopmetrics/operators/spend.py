@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.segments import has_paid, spend_tier
-from shopmetrics.operators.joins import broadcast_if_small
 from shopmetrics.operators.lifecycle import user_day_facts
 from shopmetrics.settings import DEFAULT, KpiSettings
 
@@ -30,11 +29,10 @@ def user_countries(users: DataFrame) -> DataFrame:
 def attach_country(facts: DataFrame, users: DataFrame) -> DataFrame:
     """Left-join user-days to every listing of their user.
 
-    The user table grows with the data, so it is broadcast only while its
-    row count stays under the bound; otherwise the join reuses the per-user
-    clustering the window left behind and shuffles only the user table.
+    Spark broadcasts the users only while they are under its own size limit;
+    otherwise it shuffles them to the per-user clustering of the facts.
     """
-    return facts.join(broadcast_if_small(user_countries(users)), "user_id", "left")
+    return facts.join(user_countries(users), "user_id", "left")
 
 
 def daily_user_sales_from_facts(facts: DataFrame, users: DataFrame, settings: KpiSettings = DEFAULT) -> DataFrame:
@@ -79,34 +77,22 @@ def _daily_user_sales_sql() -> str:
     from shopmetrics.operators.orders import CLEANSED_ORDERS_SQL
 
     return f"""
-WITH cleansed AS ({CLEANSED_ORDERS_SQL}),
-types AS ({DAILY_USER_TYPES_SQL}),
-spend AS (
-    SELECT user_id, CAST(order_time_jst AS DATE) AS date, sum(sales_jpy) AS sales
-    FROM cleansed GROUP BY 1, 2
+WITH purchases AS (
+    SELECT user_id AS buyer, CAST(order_time_jst AS DATE) AS bought_on, sales_jpy AS yen FROM ({CLEANSED_ORDERS_SQL}) lines
 ),
-with_access AS (
-    SELECT t.user_id, t.date, CAST(coalesce(s.sales, 0) AS DOUBLE) AS sales
-    FROM types t LEFT JOIN spend s ON t.user_id = s.user_id AND t.date = s.date
-),
-past AS (
-    SELECT user_id, date, sales,
-        coalesce(sum(sales) OVER (PARTITION BY user_id ORDER BY date - DATE '1970-01-01'
-            RANGE BETWEEN 30 PRECEDING AND 1 PRECEDING), 0) AS past_d30_sales,
-        coalesce(sum(sales) OVER (PARTITION BY user_id ORDER BY date - DATE '1970-01-01'
-            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS past_all_sales
-    FROM with_access
+ledger AS (
+    -- Every active day beside all purchases its user has made by then.
+    SELECT a.user_id, a.date,
+        coalesce(sum(yen) FILTER (WHERE bought_on = a.date), 0) AS today,
+        coalesce(sum(yen) FILTER (WHERE date_diff('day', bought_on, a.date) BETWEEN 1 AND 30), 0) AS recent,
+        coalesce(sum(yen) FILTER (WHERE bought_on < a.date), 0) AS ever
+    FROM ({DAILY_USER_TYPES_SQL}) a LEFT JOIN purchases ON buyer = a.user_id AND bought_on <= a.date
+    GROUP BY a.user_id, a.date
 )
-SELECT
-    p.user_id,
-    u.country,
-    p.date,
-    p.sales,
-    CAST(p.past_d30_sales AS DOUBLE) AS past_d30_sales,
-    CAST(p.past_all_sales AS DOUBLE) AS past_all_sales,
-    {_tier_case('p.past_d30_sales')} AS past_d30_payment_segment,
-    CAST(CASE WHEN p.past_all_sales > 0 THEN 1 ELSE 0 END AS BIGINT) AS payment_experience_flg
-FROM past p LEFT JOIN site_users u ON p.user_id = u.id
+SELECT user_id, country, date, today::DOUBLE AS sales, recent::DOUBLE AS past_d30_sales, ever::DOUBLE AS past_all_sales,
+    {_tier_case('round(recent, 4)')} AS past_d30_payment_segment,
+    (ever > 0)::BIGINT AS payment_experience_flg
+FROM ledger LEFT JOIN site_users listed ON listed.id = user_id
 """
 
 

@@ -89,8 +89,15 @@ class KpiBuild:
         return counts.select(F.lit(spec.name).alias("table_name"), "partition_start", "row_count")
 
     # ----------------------------------------------------- intermediates
-    def lines(self) -> DataFrame:
-        return self.read(C.CLEANSED_ORDERS)
+    def lines(self, since: dt.date | None = None) -> DataFrame:
+        """Written lines, from the partitions of ``since`` on when it is given."""
+        spec = C.CLEANSED_ORDERS
+        rows = sinks.read_table(self.spark, self.path(spec))
+        return (rows if since is None else rows.where(F.col(spec.partition_by) >= F.lit(since))).select(*spec.columns)
+
+    def is_written(self, spec: TableSpec) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(spec))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
     def facts(self) -> DataFrame:
         """The per-user window pass over activity and written lines, checkpointed once."""
@@ -117,10 +124,7 @@ class KpiBuild:
         """
         s = self.sources
         if name == "daily_sales":
-            lines = self.lines()
-            if since is not None:
-                lines = lines.where(F.to_date("order_time_jst") >= F.lit(since))
-            return marts.daily_sales(lines)
+            return marts.daily_sales(self.lines(since))
         if name == "daily_kpis":
             facts = self.facts()
             if since is not None:
@@ -132,9 +136,8 @@ class KpiBuild:
                 user_sales = user_sales.where(F.col("date") >= F.lit(since))
             return marts.monthly_country_kpis(user_sales, False, self.settings)
         if name == "monthly_department_brand_sales":
-            lines, months = self.lines(), self.read(C.MONTHLY_USER_TYPES)
+            lines, months = self.lines(since), self.read(C.MONTHLY_USER_TYPES)
             if since is not None:
-                lines = lines.where(F.to_date("order_time_jst") >= F.lit(since))
                 months = months.where(F.col("month") >= F.lit(since))
             return marts.monthly_department_brand_sales(lines, months, self.settings)
         raise KeyError(name)
@@ -187,7 +190,9 @@ class KpiBuild:
                 since = as_of - dt.timedelta(days=daily_lookback)
             else:
                 since = recent_months_cutoff(as_of, monthly_lookback)
-            parts.append(self.replace_partitions(C.BY_NAME[name], self.mart(name, since)))
+            # A mart that does not exist yet is built over all history.
+            spec = C.BY_NAME[name]
+            parts.append(self.replace_partitions(spec, self.mart(name, since if self.is_written(spec) else None)))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

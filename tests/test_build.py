@@ -86,3 +86,17 @@ def test_descriptions_are_registered(spark, scratch_dir):
     build.full_build()
     table = spark.catalog.getTable("kpi_test_catalog.daily_kpis")
     assert table.description == catalog.DAILY_KPIS.description
+
+
+def test_first_refresh_builds_marts_in_full(spark, scratch_dir):
+    build = KpiBuild(spark, frames(spark), scratch_dir)
+    build.refresh("2030-01-01", names=["daily_sales", "monthly_department_brand_sales"])
+    for name in ("daily_sales", "monthly_department_brand_sales"):
+        assert_same_rows(spark_rows(read_mart(spark, scratch_dir, name)), spark_rows(build.mart(name)))
+
+
+def test_recent_lines_are_read_from_recent_partitions(spark, scratch_dir):
+    build = KpiBuild(spark, frames(spark), scratch_dir)
+    build.build_intermediates()
+    plan = build.lines(dt.date(2024, 1, 1))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_date" in plan
