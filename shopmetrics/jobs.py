@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.operators import quality
 from shopmetrics.plans.pipeline import KpiPipeline
-from shopmetrics.sources.tables import ORDERS, load_sources, source_row_counts
+from shopmetrics.sources.tables import ORDERS, load_sources, register_views, source_row_counts
 
 
 def pipeline(spark: SparkSession, location: str) -> KpiPipeline:
@@ -25,8 +25,13 @@ def pipeline(spark: SparkSession, location: str) -> KpiPipeline:
 
 
 def load_sources_report(spark: SparkSession, location: str) -> DataFrame:
-    """Read and check the five sources; one row per source with its row count."""
-    return source_row_counts(load_sources(spark, location))
+    """Read and check the five sources and expose each to SQL under its name.
+
+    Returns one row per source with its row count.
+    """
+    tables = load_sources(spark, location)
+    register_views(tables)
+    return source_row_counts(tables)
 
 
 def cleansed_orders(spark: SparkSession, location: str) -> DataFrame:
@@ -176,11 +181,14 @@ def approx_daily_spend_quartiles(spark: SparkSession, location: str) -> DataFram
 
 
 def source_freshness(spark: SparkSession, location: str, now: dt.datetime | None = None) -> DataFrame:
-    """Freshness grade of the orders source at ``now`` (default: latest order + 30 hours)."""
+    """Freshness grade of the orders source at ``now`` (default: latest order + 30 hours).
+
+    Without any order the grade is error.
+    """
     orders = load_sources(spark, location, [ORDERS])[ORDERS]
     if now is None:
         latest = quality.latest_instant(orders)
-        now = latest + dt.timedelta(hours=30)
+        now = latest + dt.timedelta(hours=30) if latest else dt.datetime.now(dt.timezone.utc)
     return quality.check_freshness(orders, now)
 
 
@@ -194,20 +202,25 @@ def daily_kpis_date_not_null(spark: SparkSession, location: str, as_of: dt.date
 # ----------------------------------------------------------------- builds
 
 
-def full_build(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Build and write all eight tables in full; one row per table with its row count."""
+def full_build(
+    spark: SparkSession, location: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Build and write all eight tables in full; one row per table with its row count.
+
+    With ``database`` the tables are registered there with their descriptions.
+    """
     from shopmetrics.plans.build import KpiBuild
     from shopmetrics.plans.workspace import fresh_dir
 
     target = fresh_dir(spark, "full_build") if target is None else target
-    return KpiBuild(spark, load_sources(spark, location), target).full_build()
+    return KpiBuild(spark, load_sources(spark, location), target, database=database).full_build()
 
 
 def table_comments(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Build the tables with their descriptions registered, and list the stored descriptions.
 
-    One row per table (column_name NULL, the table description from the
-    catalog) and per described column (from the written files' metadata).
+    One row per table (column_name NULL) and per described column, as the
+    catalog gives them. The database they are registered in is dropped again.
     """
     import uuid
 
@@ -222,8 +235,9 @@ def table_comments(spark: SparkSession, location: str, target: str | None = None
     for spec in catalog.ALL_TABLES:
         table = spark.catalog.getTable(f"{database}.{spec.name}")
         rows.append((spec.name, None, table.description))
-        stored = sinks.column_comments(spark.read.parquet(sinks.table_path(target, spec.name)))
+        stored = sinks.column_comments(spark.table(f"{database}.{spec.name}"))
         rows += [(spec.name, c, stored[c]) for c in spec.columns if c in stored]
+    spark.sql(f"DROP DATABASE `{database}` CASCADE")
     return spark.createDataFrame(rows, "table_name string, column_name string, comment string")
 
 

@@ -9,9 +9,8 @@ replaced as a whole).
 Between the stages the written tables are read back, which cuts lineage: a
 lost executor costs a recomputation from the last written table, never from
 the raw sources. The per-user window pass that feeds three intermediates
-and two marts is checkpointed to the shared folder once; its per-user hash
-partitioning survives the checkpoint, so the user-keyed joins and
-aggregations after it need no further shuffle of that data.
+and two marts is checkpointed to the shared folder once, so it is
+not repeated for each of them.
 
 Incremental refresh: intermediates are rebuilt from all history (lifecycle
 types and spend history need it), then each mart is recomputed for its
@@ -79,7 +78,9 @@ class KpiBuild:
             spec.comments,
         )
         if self.database:
-            sinks.register_table(self.spark, self.database, spec.name, self.path(spec), spec.description, True)
+            sinks.register_table(
+                self.spark, self.database, spec.name, self.path(spec), spec.description, spec.partition_by, spec.comments
+            )
 
     def replace_partitions(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """Write the recent slice of a mart; returns its rows per replaced partition."""

@@ -1,11 +1,10 @@
 """Table sinks: whole-table replacement, partition replacement, comments.
 
 Tables are Parquet folders partitioned by a date column. Before a write the
-rows are rebalanced on the partition column (``REBALANCE`` lets adaptive
-execution split a large day across several tasks and merge small days), and
-sorted within each task by the partition column and user, so every user's
-rows sit together inside a partition's file and min/max statistics skip
-files on user lookups.
+rows of tables clustered by user are dealt out by ranges of day and user, and
+sorted in that order: a large day spreads over several files, yet each user's
+rows of a day sit together in one, and min/max statistics skip files on user
+lookups. Other tables are rebalanced on the partition column only.
 
 Whole tables are replaced with Spark's overwrite mode; incremental refreshes
 use dynamic partition overwrite, which replaces only the partitions present
@@ -38,7 +37,9 @@ def with_comments(df: DataFrame, comments: Mapping[str, str] | None) -> DataFram
 def _layout(df: DataFrame, partition_by: str | None, cluster_by: Sequence[str]) -> DataFrame:
     if partition_by is None:
         return df.sortWithinPartitions(*cluster_by) if cluster_by else df
-    return df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *cluster_by)
+    if cluster_by:
+        return df.repartitionByRange(partition_by, *cluster_by).sortWithinPartitions(partition_by, *cluster_by)
+    return df.hint("rebalance", partition_by).sortWithinPartitions(partition_by)
 
 
 def write_table(
@@ -99,13 +100,26 @@ def register_table(
     name: str,
     path: str,
     description: str | None,
-    partitioned: bool,
+    partition_by: str,
+    comments: Mapping[str, str],
 ) -> None:
-    """Register a written folder as an external table with its description."""
+    """Register a written folder as an external table with all its descriptions.
+
+    The columns are declared with theirs, because Parquet files keep no
+    metadata of the partition column.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    comment = f" COMMENT {json.dumps(description, ensure_ascii=False)}" if description else ""
-    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'{comment}")
-    if partitioned:
-        spark.sql(f"MSCK REPAIR TABLE {qualified}")
+    def comment(text: str | None) -> str:
+        return f" COMMENT {json.dumps(text, ensure_ascii=False)}" if text else ""
+
+    columns = ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}{comment(comments.get(f.name))}"
+        for f in spark.read.parquet(path).schema.fields
+    )
+    spark.sql(
+        f"CREATE TABLE {qualified} ({columns}) USING parquet "
+        f"PARTITIONED BY (`{partition_by}`) LOCATION '{path}'{comment(description)}"
+    )
+    spark.sql(f"MSCK REPAIR TABLE {qualified}")

@@ -13,12 +13,15 @@ each micro-batch to ``KpiStream.process_batch``, which
    of every user bucket the batch touched, from the landed logs: this is
    the per-user activity state, kept as a table partitioned by a hash
    bucket of the user id so a batch rewrites only the buckets it touched;
-4. compares the new facts with the old ones and recomputes only the days
-   and months whose facts changed, replacing those mart partitions (a whole
-   day or month at a time, so a group that lost its rows disappears).
+4. compares the new facts with the old ones, notes the changed days under the
+   batch id, and only then replaces the facts;
+5. recomputes only the days and months whose facts changed, replacing those
+   mart partitions (a whole day or month at a time, so a group that lost its
+   rows disappears).
 
-Every step is a deterministic function of the landed logs, so a batch that
-is replayed after a failure rewrites the same partitions with the same rows,
+A batch that is replayed after a failure may find its facts already replaced;
+the days noted under its id tell which marts it still owes. All else is a
+deterministic function of the landed logs, so a replay rewrites the same rows,
 and the streaming checkpoint resumes from the last committed batch. Each
 recomputation uses the batch operators of the library, so a consumed stream
 leaves exactly the tables a batch build gives over the same rows.
@@ -105,8 +108,11 @@ class KpiStream:
     def _read(self, *parts: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(*parts))
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            # No folder yet, or one that only had writes without rows.
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def _replace(self, df: DataFrame, partition_by: Sequence[str], *parts: str) -> None:
         (
@@ -159,7 +165,7 @@ class KpiStream:
         if self.needs_lines and (ORDERS in sources or ITEMS in sources):
             line_dates = self._lines(batch)
         if self.needs_facts:
-            self._facts(batch, line_dates)
+            self._facts(batch, batch_id, line_dates)
 
     # ---------------------------------------------------------- log views
     def _log_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -235,12 +241,14 @@ class KpiStream:
         lines = orders.cleansed_orders(day_orders, items, self.products, self.settings)
         self._replace(lines.withColumn("odate", F.to_date("order_time_jst")), ["odate"], "state", "lines")
         if "daily_sales" in self.outputs:
-            fresh = self._read("state", "lines").where(F.col("odate").isin(days))
-            self._replace(marts.daily_sales(fresh), ["date"], "results", "daily_sales")
+            written = self._read("state", "lines")
+            if written is not None:
+                fresh = written.where(F.col("odate").isin(days))
+                self._replace(marts.daily_sales(fresh), ["date"], "results", "daily_sales")
         return days
 
     # -------------------------------------------------------------- facts
-    def _facts(self, batch: DataFrame, line_dates: list[dt.date]) -> None:
+    def _facts(self, batch: DataFrame, batch_id: int, line_dates: list[dt.date]) -> None:
         """Recompute per-user facts of the touched user buckets and the marts they change."""
         touched_users = (
             from_envelope(batch, ORDERS)
@@ -249,7 +257,7 @@ class KpiStream:
         )
         landed_orders = self.landed(ORDERS)
         if landed_orders is None:
-            return
+            landed_orders = from_envelope(batch, ORDERS).limit(0)
         if self.needs_lines:
             item_orders = from_envelope(batch, ITEMS).select("order_id").distinct()
             touched_users = touched_users.unionByName(
@@ -276,13 +284,22 @@ class KpiStream:
         if old is not None:
             old = old.where(F.col("bucket").isin(buckets)).select(*new.columns)
             changed = new.exceptAll(old).select("date").unionByName(old.exceptAll(new).select("date"))
-        dates = sorted({r["date"] for r in changed.distinct().collect()})
+        dates = self._noted({r["date"] for r in changed.distinct().collect()}, batch_id)
         self._replace(new, ["bucket"], "state", "facts")
         self._user_outputs(new)
         self._day_outputs(dates)
         months = sorted({d.replace(day=1) for d in dates + list(line_dates)})
         self._month_outputs(months)
 
+    def _noted(self, dates: set[dt.date], batch_id: int) -> list[dt.date]:
+        """Note the days a batch changes; returns them with those of its earlier attempts."""
+        earlier = self._read("state", "changed_days")
+        if earlier is not None:
+            dates = dates | {r["date"] for r in earlier.where(F.col("batch") == batch_id).collect()}
+        noted = self.spark.createDataFrame([(d, batch_id) for d in sorted(dates)], "date date, batch bigint")
+        self._replace(noted.coalesce(1), ["batch"], "state", "changed_days")
+        return sorted(dates)
+
     def _user_outputs(self, facts_b: DataFrame) -> None:
         if "daily_user_types" in self.outputs:
             types = lifecycle.daily_user_types_from_facts(facts_b, self.settings)

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from golden import EXPECTED_DAILY_KPIS, EXPECTED_DAILY_SALES, ITEMS, ORDERS, frames, ts
+from golden import EXPECTED_DAILY_KPIS, EXPECTED_DAILY_SALES, ITEMS, ORDERS, frames, ts, write_sources
+from shopmetrics import jobs
 from shopmetrics.plans import catalog, sinks
 from shopmetrics.plans.build import KpiBuild, cut_sources, read_mart
 
@@ -84,8 +85,31 @@ def test_monthly_refresh_replaces_whole_months(spark, scratch_dir):
 def test_descriptions_are_registered(spark, scratch_dir):
     build = KpiBuild(spark, frames(spark), scratch_dir, database="kpi_test_catalog")
     build.full_build()
-    table = spark.catalog.getTable("kpi_test_catalog.daily_kpis")
-    assert table.description == catalog.DAILY_KPIS.description
+    for spec in catalog.ALL_TABLES:
+        name = f"kpi_test_catalog.{spec.name}"
+        assert spark.catalog.getTable(name).description == spec.description
+        assert sinks.column_comments(spark.table(name)) == spec.comments
+        assert spark.table(name).count() == build.read(spec).count() > 0
+
+
+def test_listing_descriptions_leaves_no_database(spark, scratch_dir):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    rows = jobs.table_comments(spark, write_sources(spark, f"{scratch_dir}/raw"), f"{scratch_dir}/built").collect()
+    assert len(rows) == sum(1 + len(spec.comments) for spec in catalog.ALL_TABLES)
+    assert {d.name for d in spark.catalog.listDatabases()} == before
+
+
+def test_large_day_keeps_each_user_in_one_file(spark, scratch_dir):
+    rows = spark.range(20000).select(F.lit(dt.date(2024, 1, 1)).alias("date"), (F.col("id") % 500).alias("user_id"), "id")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps small ranges apart
+    try:
+        sinks.write_table(rows, f"{scratch_dir}/large", "date", ["user_id"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    files = spark.read.parquet(f"{scratch_dir}/large").select("user_id", F.input_file_name().alias("file"))
+    assert files.select("file").distinct().count() > 1
+    assert files.distinct().count() == 500
 
 
 def test_first_refresh_builds_marts_in_full(spark, scratch_dir):

@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
+from compare import spark_rows
 from golden import write_sources
+from shopmetrics import jobs
 from shopmetrics.sources.tables import SourceSchemaError, conform, load_sources, source_row_counts
 
 
@@ -56,3 +58,13 @@ def test_jst_dates_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row["d"] == dt.date(2024, 3, 2)
     assert row["w"] == dt.datetime(2024, 3, 2, 0, 0, 0)
+
+
+def test_loaded_sources_answer_to_their_names(spark, scratch_dir):
+    jobs.load_sources_report(spark, write_sources(spark, scratch_dir))
+    assert spark.sql("SELECT count(*) AS n FROM shop_orders").first()["n"] == 8
+
+
+def test_freshness_without_orders_is_an_error(spark, scratch_dir):
+    location = write_sources(spark, scratch_dir, {"shop_orders": []})
+    assert spark_rows(jobs.source_freshness(spark, location)) == [(None, None, "error")]
