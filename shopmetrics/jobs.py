@@ -117,6 +117,14 @@ def monthly_sales(spark: SparkSession, location: str) -> DataFrame:
     return pipeline(spark, location).monthly_sales()
 
 
+def weekly_kpis(spark: SparkSession, location: str) -> DataFrame:
+    return pipeline(spark, location).weekly_kpis()
+
+
+def order_basket_daily(spark: SparkSession, location: str) -> DataFrame:
+    return pipeline(spark, location).order_basket_daily()
+
+
 def monthly_brand_top10(spark: SparkSession, location: str) -> DataFrame:
     return pipeline(spark, location).monthly_brand_top10()
 

@@ -193,6 +193,43 @@ def monthly_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def weekly_kpis(activity: DataFrame, lines: DataFrame) -> DataFrame:
+    """Active users, payers, revenue and revenue per payer per JST week, by its Monday."""
+    active = activity.groupBy(F.trunc("date", "week").alias("week")).agg(F.count_distinct("user_id").alias("wau"))
+    week = F.trunc(F.to_date("order_time_jst"), "week").alias("week")
+    spent = lines.groupBy(week, "user_id").agg(F.sum("sales_jpy").alias("spend"))
+    paid = spent.groupBy("week").agg(
+        F.sum("spend").alias("sales"),
+        F.count(F.when(F.col("spend") > 0, F.col("user_id"))).alias("payment_uu"),
+    )
+    return (
+        active.join(paid, "week", "left")
+        .select("week", "wau", F.coalesce("payment_uu", F.lit(0)).alias("payment_uu"), F.coalesce("sales", F.lit(0.0)).alias("sales"))
+        .withColumn("arppu", ratio("sales", "payment_uu"))
+    )
+
+
+def order_basket_daily(lines: DataFrame) -> DataFrame:
+    """Lines, yen and distinct products per order for each JST day.
+
+    Lines shrink to one row per order and product before they count per order,
+    so no task gathers all lines of a very large order.
+    """
+    products = lines.groupBy(F.to_date("order_time_jst").alias("date"), "order_id", "product_id").agg(
+        F.count("product_id").alias("lines"), F.sum("sales_jpy").alias("sales")
+    )
+    baskets = products.groupBy("date", "order_id").agg(
+        F.sum("lines").alias("lines"), F.sum("sales").alias("sales"), F.count("product_id").alias("products")
+    )
+    days = baskets.groupBy("date").agg(
+        F.count("order_id").alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("sales").alias("sales"),
+        F.sum("products").alias("products"),
+    )
+    return days.select("date", "orders", *[ratio(c, "orders").alias(f"{c}_per_order") for c in ("lines", "sales", "products")])
+
+
 def monthly_category_sales(lines: DataFrame) -> DataFrame:
     """Revenue, lines and buyers per JST month, department and category."""
     return lines.groupBy(
@@ -268,7 +305,7 @@ def order_status_matrix(orders: DataFrame, items: DataFrame, settings: KpiSettin
 
 
 def _reference_sql() -> dict[str, str]:
-    from shopmetrics.operators.lifecycle import DAILY_USER_TYPES_SQL, MONTHLY_USER_TYPES_SQL
+    from shopmetrics.operators.lifecycle import ACTIVITY_DAYS_SQL, DAILY_USER_TYPES_SQL, MONTHLY_USER_TYPES_SQL
     from shopmetrics.operators.marts import DAILY_SALES_SQL
     from shopmetrics.operators.orders import CLEANSED_ORDERS_SQL
     from shopmetrics.operators.spend import DAILY_USER_SALES_SQL
@@ -351,6 +388,27 @@ SELECT CAST(date_trunc('month', order_time_jst) AS DATE) AS month,
     CASE WHEN count(DISTINCT user_id) = 0 THEN NULL
          ELSE sum(sales_jpy) / count(DISTINCT user_id) END AS arppu
 FROM c GROUP BY 1
+""",
+        "weekly_kpis": f"""
+WITH c AS ({CLEANSED_ORDERS_SQL}), a AS ({ACTIVITY_DAYS_SQL}),
+weeks AS (SELECT DISTINCT CAST(date_trunc('week', date) AS DATE) AS week FROM a)
+SELECT *, sales / nullif(payment_uu, 0) AS arppu FROM (SELECT week,
+    (SELECT count(DISTINCT user_id) FROM a WHERE date BETWEEN week AND week + 6) AS wau,
+    (SELECT count(*) FROM (
+        SELECT user_id FROM c
+        WHERE user_id IS NOT NULL AND CAST(date_trunc('week', order_time_jst) AS DATE) = week
+        GROUP BY user_id HAVING sum(sales_jpy) > 0)) AS payment_uu,
+    (SELECT coalesce(sum(sales_jpy), 0) FROM c WHERE CAST(date_trunc('week', order_time_jst) AS DATE) = week) AS sales
+FROM weeks)
+""",
+        "order_basket_daily": f"""
+WITH c AS ({CLEANSED_ORDERS_SQL})
+SELECT CAST(order_time_jst AS DATE) AS date, count(DISTINCT order_id) AS orders,
+    count(product_id) / count(DISTINCT order_id) AS lines_per_order,
+    sum(sales_jpy) / count(DISTINCT order_id) AS sales_per_order,
+    count(DISTINCT CASE WHEN product_id IS NOT NULL THEN (order_id, product_id) END) / count(DISTINCT order_id)
+        AS products_per_order
+FROM c GROUP BY 1
 """,
         "monthly_brand_top10": f"""
 WITH c AS ({CLEANSED_ORDERS_SQL}),
@@ -442,6 +500,8 @@ SPEND_TIER_DAILY_SQL = _SQL["spend_tier_daily"]
 DAILY_SALES_BY_DEPARTMENT_SQL = _SQL["daily_sales_by_department"]
 DAILY_SALES_BY_COUNTRY_SEGMENT_SQL = _SQL["daily_sales_by_country_segment"]
 MONTHLY_SALES_SQL = _SQL["monthly_sales"]
+WEEKLY_KPIS_SQL = _SQL["weekly_kpis"]
+ORDER_BASKET_DAILY_SQL = _SQL["order_basket_daily"]
 MONTHLY_BRAND_TOP10_SQL = _SQL["monthly_brand_top10"]
 MONTHLY_CATEGORY_SALES_SQL = _SQL["monthly_category_sales"]
 USER_LIFETIME_SUMMARY_SQL = _SQL["user_lifetime_summary"]

@@ -135,6 +135,12 @@ class KpiPipeline:
     def monthly_sales(self) -> DataFrame:
         return reports.monthly_sales(self.cleansed_orders)
 
+    def weekly_kpis(self) -> DataFrame:
+        return reports.weekly_kpis(self.activity_days, self.cleansed_orders)
+
+    def order_basket_daily(self) -> DataFrame:
+        return reports.order_basket_daily(self.cleansed_orders)
+
     def monthly_brand_top10(self) -> DataFrame:
         return reports.monthly_brand_top10(self.cleansed_orders)
 
