@@ -153,6 +153,26 @@ def monthly_user_type_revenue(spark: SparkSession, location: str) -> DataFrame:
     return pipeline(spark, location).monthly_user_type_revenue()
 
 
+def session_funnel_daily(spark: SparkSession, location: str) -> DataFrame:
+    return pipeline(spark, location).session_funnel_daily()
+
+
+def repeat_purchase_monthly(spark: SparkSession, location: str) -> DataFrame:
+    return pipeline(spark, location).repeat_purchase_monthly()
+
+
+def monthly_user_flow(spark: SparkSession, location: str) -> DataFrame:
+    return pipeline(spark, location).monthly_user_flow()
+
+
+def traffic_source_kpis_monthly(spark: SparkSession, location: str) -> DataFrame:
+    return pipeline(spark, location).traffic_source_kpis_monthly()
+
+
+def monthly_return_rates(spark: SparkSession, location: str) -> DataFrame:
+    return pipeline(spark, location).monthly_return_rates()
+
+
 def source_quality_report(spark: SparkSession, location: str) -> DataFrame:
     return pipeline(spark, location).source_quality_report()
 

@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics.operators import approx, lifecycle, marts, orders, quality, reports, spend
+from shopmetrics.operators import approx, journeys, lifecycle, marts, orders, quality, reports, spend
 from shopmetrics.settings import DEFAULT, KpiSettings
 from shopmetrics.sources.tables import EVENTS, ITEMS, ORDERS, PRODUCTS, USERS, load_sources
 
@@ -162,6 +162,21 @@ class KpiPipeline:
     def monthly_user_type_revenue(self) -> DataFrame:
         return reports.monthly_user_type_revenue(self.cleansed_orders, self.monthly_user_types)
 
+    def session_funnel_daily(self) -> DataFrame:
+        return journeys.session_funnel_daily(self.events, self.settings)
+
+    def repeat_purchase_monthly(self) -> DataFrame:
+        return journeys.repeat_purchase_monthly(self.cleansed_orders, self.monthly_user_types)
+
+    def monthly_user_flow(self) -> DataFrame:
+        return journeys.monthly_user_flow(self.monthly_user_types)
+
+    def traffic_source_kpis_monthly(self) -> DataFrame:
+        return journeys.traffic_source_kpis_monthly(self.events, self.cleansed_orders, self.monthly_user_types, self.settings)
+
+    def monthly_return_rates(self) -> DataFrame:
+        return journeys.monthly_return_rates(self.orders, self.items, self.products, self.settings)
+
     def source_quality_report(self) -> DataFrame:
         return quality.source_quality_report(self.sources)
 
