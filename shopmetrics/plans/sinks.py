@@ -4,7 +4,9 @@ Tables are Parquet folders partitioned by a date column. Before a write the
 rows of tables clustered by user are dealt out by ranges of day and user, and
 sorted in that order: a large day spreads over several files, yet each user's
 rows of a day sit together in one, and min/max statistics skip files on user
-lookups. Other tables are rebalanced on the partition column only.
+lookups. Other tables are dealt out by the partition column only. Both use as
+many tasks as the session has shuffle partitions: a table of few rows still has
+a folder for each day, and opening those files one by one is what takes long.
 
 Whole tables are replaced with Spark's overwrite mode; incremental refreshes
 use dynamic partition overwrite, which replaces only the partitions present
@@ -37,9 +39,10 @@ def with_comments(df: DataFrame, comments: Mapping[str, str] | None) -> DataFram
 def _layout(df: DataFrame, partition_by: str | None, cluster_by: Sequence[str]) -> DataFrame:
     if partition_by is None:
         return df.sortWithinPartitions(*cluster_by) if cluster_by else df
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if cluster_by:
-        return df.repartitionByRange(partition_by, *cluster_by).sortWithinPartitions(partition_by, *cluster_by)
-    return df.hint("rebalance", partition_by).sortWithinPartitions(partition_by)
+        return df.repartitionByRange(tasks, partition_by, *cluster_by).sortWithinPartitions(partition_by, *cluster_by)
+    return df.repartition(tasks, partition_by).sortWithinPartitions(partition_by)
 
 
 def write_table(

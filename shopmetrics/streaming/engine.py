@@ -122,6 +122,12 @@ class KpiStream:
             .parquet(self.path(*parts))
         )
 
+    def _replace_dates(self, df: DataFrame, column: str, *parts: str, spread: Sequence[str] = ()) -> None:
+        """Replace days or months, many tasks at once; ``spread`` also splits a large one."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = df.repartitionByRange(tasks, column, *spread) if spread else df.repartition(tasks, column)
+        self._replace(dealt.sortWithinPartitions(column), [column], *parts)
+
     def bucket(self, col: str = "user_id"):
         return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets))
 
@@ -215,7 +221,7 @@ class KpiStream:
             F.count_distinct("user_id").alias("users"),
             F.count(F.when(F.col("user_id").isNull(), F.col("id"))).alias("guest_events"),
         )
-        self._replace(counts.withColumn("day", F.to_date("hour")), ["day"], "results", "event_counts_hourly")
+        self._replace_dates(counts.withColumn("day", F.to_date("hour")), "day", "results", "event_counts_hourly")
 
     # -------------------------------------------------------------- lines
     def _lines(self, batch: DataFrame) -> list[dt.date]:
@@ -239,12 +245,12 @@ class KpiStream:
         else:
             items = items.join(day_orders.select("order_id").distinct(), "order_id", "left_semi")
         lines = orders.cleansed_orders(day_orders, items, self.products, self.settings)
-        self._replace(lines.withColumn("odate", F.to_date("order_time_jst")), ["odate"], "state", "lines")
+        self._replace_dates(lines.withColumn("odate", F.to_date("order_time_jst")), "odate", "state", "lines", spread=["order_id"])
         if "daily_sales" in self.outputs:
             written = self._read("state", "lines")
             if written is not None:
                 fresh = written.where(F.col("odate").isin(days))
-                self._replace(marts.daily_sales(fresh), ["date"], "results", "daily_sales")
+                self._replace_dates(marts.daily_sales(fresh), "date", "results", "daily_sales")
         return days
 
     # -------------------------------------------------------------- facts
@@ -316,10 +322,10 @@ class KpiStream:
             return
         if "daily_kpis" in self.outputs:
             rows = marts.kpi_rows_from_facts(self._facts_on(dates), self.users, self.settings)
-            self._replace(marts.aggregate_daily_kpis(rows), ["date"], "results", "daily_kpis")
+            self._replace_dates(marts.aggregate_daily_kpis(rows), "date", "results", "daily_kpis")
         if "daily_active_users" in self.outputs:
             types = lifecycle.daily_user_types_from_facts(self._facts_on(dates), self.settings)
-            self._replace(reports.daily_active_users(types), ["date"], "results", "daily_active_users")
+            self._replace_dates(reports.daily_active_users(types), "date", "results", "daily_active_users")
 
     def _month_outputs(self, months: list[dt.date]) -> None:
         if not months:
