@@ -83,21 +83,27 @@ def fingerprints(docs: DataFrame, modulus: int = PRIME) -> DataFrame:
     )
 
 
+#: Rows of one id and text are one document; the hash tells texts that share an id apart.
+SAME = "r.doc_id <=> m.doc_id and r.text_sha256 = m.text_sha256"
+
+
 def _differing(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """Ids of candidates whose text is not that of their representative."""
-    grouped = marked.where("group_size > 1 and doc_id is not null").select("doc_id", "keep_id").distinct()
+    """doc_id and text_sha256 of candidates whose text is not that of their representative."""
+    first = F.expr("doc_id <=> keep.doc_id and text_sha256 = keep.text_sha256")
+    grouped = marked.where("group_size > 1").select("doc_id", "text_sha256", "n_bytes", "print", first.alias("first")).distinct()
+    bodies = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("body")).withColumn("text_sha256", F.sha2("body", 256))
     pieces = (
-        docs.select(F.col("doc_id").cast("long"), text_bytes().alias("body"))
-        .join(grouped, "doc_id")
+        bodies.alias("r")
+        .join(grouped.alias("m"), F.expr(SAME))
         .select(
-            "doc_id",
-            "keep_id",
+            "m.*",
             F.posexplode(F.expr(f"transform(sequence(0, length(body) div {PIECE}), i -> substring(body, i * {PIECE} + 1, {PIECE}))")).alias("part", "piece"),
         )
     )
-    kept = pieces.where("doc_id = keep_id").select("keep_id", "part", F.col("piece").alias("kept_piece"))
-    others = pieces.where("doc_id <> keep_id")
-    return others.join(kept, ["keep_id", "part"]).where("piece <> kept_piece").select("doc_id").distinct()
+    group = ["n_bytes", "print", "part"]
+    kept = pieces.where("first").select(*group, F.col("piece").alias("kept_piece")).dropDuplicates(group)
+    others = pieces.where("not first")
+    return others.join(kept, group).where("piece <> kept_piece").select("doc_id", "text_sha256").distinct()
 
 
 def exact_groups(docs: DataFrame, modulus: int = PRIME) -> DataFrame:
@@ -106,25 +112,27 @@ def exact_groups(docs: DataFrame, modulus: int = PRIME) -> DataFrame:
     Returns doc_id, keep_id, group_size, kept and text_sha256 for each row; the
     row with the largest doc_id of a group is kept. Null texts are empty texts,
     and all empty texts are equal. Rows that repeat an id and text share one
-    verdict. A row without an id is never the one kept, unless no row of its
-    group has one. Other columns are ignored; an empty table gives an empty
-    result. ``modulus`` is the fingerprints' prime; a small one only costs time.
+    verdict; rows that repeat an id with another text are judged by their own.
+    A row without an id is never the one kept, unless no row of its group has
+    one. Other columns are ignored; an empty table gives an empty result.
+    ``modulus`` is the fingerprints' prime; a small one only costs time.
     """
     rest, settled = stored(fingerprints(docs, modulus), "exact-prints"), []
     while True:
-        groups = rest.groupBy("n_bytes", "print").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        groups = rest.groupBy("n_bytes", "print").agg(F.max(F.struct("doc_id", "text_sha256")).alias("keep"), F.count("*").alias("group_size"))
         marked = stored(rest.join(groups, ["n_bytes", "print"]), "exact-groups")
         wrong = stored(_differing(docs, marked), "exact-collisions")
         if wrong.isEmpty():
             settled.append(marked)
             break
-        right = marked.join(wrong, "doc_id", "left_anti").drop("group_size")
+        right = marked.alias("r").join(wrong.alias("m"), F.expr(SAME), "left_anti").drop("group_size")
         sizes = right.groupBy("n_bytes", "print").agg(F.count("*").alias("group_size"))
         settled.append(right.join(sizes, ["n_bytes", "print"]))
-        rest = rest.join(wrong, "doc_id", "left_semi")
+        rest = rest.alias("r").join(wrong.alias("m"), F.expr(SAME), "left_semi")
     out = settled[0]
     for more in settled[1:]:
         out = out.unionByName(more)
+    out = out.withColumn("keep_id", F.col("keep.doc_id"))
     return out.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 

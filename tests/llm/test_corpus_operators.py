@@ -76,6 +76,16 @@ def test_exact_groups(docs, known, modulus):
         assert (r.keep_id, r.kept, r.group_size) == (keep[text], r.doc_id == keep[text], list(known.values()).count(text))
 
 
+@pytest.mark.parametrize("modulus", [exact_dedup.PRIME, 3])
+def test_exact_groups_with_repeated_ids(spark, modulus):
+    rows = [(9, "same"), (9, "else"), (1, "same"), (2, "same"), (3, "else"), (None, "same"), (None, "lone"), (9, "same")]
+    found = exact_dedup.exact_groups(spark.createDataFrame(rows, "doc_id long, text string"), modulus).collect()
+    text = {hashlib.sha256(t.encode()).hexdigest(): t for _, t in rows}
+    expected = {"same": (9, 5), "else": (9, 2), "lone": (None, 1)}
+    assert sorted((r.doc_id or 0, text[r.text_sha256]) for r in found) == sorted((doc or 0, t) for doc, t in rows)
+    assert all((r.keep_id, r.group_size) == expected[text[r.text_sha256]] and r.kept == (r.doc_id == r.keep_id) for r in found)
+
+
 def test_fingerprints_compose():
     data, powers = np.frombuffer(random.Random(3).randbytes(5000), np.uint8), exact_dedup._powers(exact_dedup.PRIME)
     left, right = (exact_dedup.fingerprint(x, powers) for x in (data[:1700], data[1700:]))
