@@ -136,6 +136,22 @@ def test_mixture_reaches_its_targets(docs, known):
         assert abs(sum(taken[d] for d in taken if source[d] == name) - aim) <= 5
 
 
+def test_small_source_beside_a_huge_one_keeps_its_share(spark):
+    huge = spark.range(4).selectExpr("id as doc_id", "repeat('w ', 2000000) as text", "'huge' as source")
+    small = spark.createDataFrame([(10, "one two three", "small"), (11, "four", "small"), (12, "five six", None)], "doc_id long, text string, source string")
+    taken = mixing.mixture(huge.union(small)).groupBy("source_size", "target").agg({"words": "sum"}).collect()
+    assert {r.source_size: r["sum(words)"] for r in taken} == {8_000_000: round(max(r.target for r in taken)), 4: 8, 2: 4}
+
+
+def test_schedule_gives_each_block_one_slot(spark):
+    targets = {"a": 5000, "b": 1, "c": 333, None: 70}
+    rows = mixing.schedule(spark.createDataFrame(list(targets.items()), "source string, target long"), sum(targets.values()), slot=10, together=64).collect()
+    assert len({r.slot for r in rows}) == len(rows)
+    for name, words in targets.items():
+        own = sorted((r.slot, r.block) for r in rows if r.source == name)
+        assert [block for _, block in own] == list(range(-(-words // 10)))
+
+
 def test_packing_keeps_every_token(docs, known):
     from tokenizers import Tokenizer
 
