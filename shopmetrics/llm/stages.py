@@ -16,25 +16,51 @@ from shopmetrics.llm.tables import read
 from shopmetrics.llm.toxicity import PER_CLASS, toxicity_scores
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id, null included, is among ``ids``."""
-    return docs.alias("d").join(ids.select("doc_id").distinct().alias("i"), F.expr("cast(d.doc_id as bigint) <=> i.doc_id"), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, read from a written table, with a unique ``row`` number.
+
+    Ids may be missing or repeated, so rows are told apart by where they stand
+    in the table. Every read of the same table gives the same numbers.
+    """
+    return docs.withColumn("row", F.monotonically_increasing_id())
+
+
+def _by_row(keyed: DataFrame) -> DataFrame:
+    """The texts of ``keyed`` for an operator, which sees row numbers as ids."""
+    return keyed.select(F.col("row").alias("doc_id"), "text")
+
+
+def _only(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents of ``keyed`` whose row number is among ``rows``."""
+    return keyed.join(rows.select("row"), "row", "left_semi").drop("row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that score below 0.3, by a lexicon learned from all labels."""
+    keyed = _keyed(docs)
     sample = labelled_sample(docs, read(spark, location, "labels"), "toxic", PER_CLASS)
-    return _only(docs, toxicity_scores(docs, sample).where("score < 0.3"))
+    return _only(keyed, toxicity_scores(_by_row(keyed), sample).where("score < 0.3").withColumnRenamed("doc_id", "row"))
+
+
+def _ids(keyed: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """row, id and group of each row of ``keyed``, by an operator's ``groups``."""
+    ids = keyed.select("row", F.col("doc_id").cast("long").alias("id"))
+    return ids.join(groups.select(F.col("doc_id").alias("row"), F.col(group).alias("group")), "row")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
-    return _only(docs, near_groups(docs).where("kept"))
+    """One document of each group that shares 80 % of its five-word shingles,
+    the one with the smallest id."""
+    keyed = _keyed(docs)
+    rows = _ids(keyed, near_groups(_by_row(keyed)), "component_id")
+    return _only(keyed, rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")).select("first.row"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """One document of each group of equal texts, the one with the largest id."""
-    return _only(docs, exact_groups(docs).where("kept"))
+    keyed = _keyed(docs)
+    rows = _ids(keyed, exact_groups(_by_row(keyed)), "keep_id")
+    return _only(keyed, rows.groupBy("group").agg(F.max(F.struct("id", "row")).alias("last")).select("last.row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -13,7 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
-from shopmetrics.llm import exact_dedup, licences, mixing, near_dedup, packing, quality, repeats, toxicity, warc, winnowing
+from shopmetrics.llm import exact_dedup, licences, mixing, near_dedup, packing, quality, repeats, stages, tables, toxicity, warc, winnowing
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -152,6 +152,26 @@ def test_schedule_gives_each_block_one_slot(spark):
         assert [block for _, block in own] == list(range(-(-words // 10)))
 
 
+@pytest.fixture(scope="module")
+def unclear_ids(spark):
+    """A written table in which ids are missing or stand for several texts."""
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, "a fine day"), (None, "you idiot person"), (None, "a fine day"), (7, "nothing bad here"), (7, "what an idiot"), (7, "nothing bad here"), (8, long), (8, f"{long} more"), (None, f"{long} end")]
+    return tables.stored(spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string"), "unclear-ids")
+
+
+def test_stages_judge_each_row_by_its_own_text(spark, unclear_ids, monkeypatch):
+    monkeypatch.setattr(stages, "read", lambda *_: None)
+    monkeypatch.setattr(stages, "labelled_sample", lambda *_: SAMPLE)
+    rows = [(r.doc_id, r.text) for r in unclear_ids.collect()]
+    clean = stages.drop_toxic(spark, unclear_ids, "").collect()
+    assert sorted(r.text for r in clean) == sorted(text for _, text in rows if "idiot" not in text)
+    once = stages.drop_exact_copies(spark, unclear_ids, "").collect()
+    assert sorted(r.text for r in once) == sorted({text for _, text in rows})
+    near = stages.drop_near_copies(spark, unclear_ids, "").collect()
+    assert len(near) == 5 and [r.doc_id for r in near if "word1" in r.text] == [8]
+
+
 def test_packing_keeps_every_token(docs, known):
     from tokenizers import Tokenizer
 
