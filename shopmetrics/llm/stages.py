@@ -69,9 +69,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
     A pass counts when it takes at least half of a document's words. Documents
     without words have nothing to train on and leave the mix.
     """
-    taken = mixture(docs).groupBy("doc_id", "size", "start", "pass").agg(F.sum("words").alias("words"))
-    chosen = taken.where("size > 0 and 2 * words >= size").select(F.col("doc_id").alias("mixed_id"))
-    return docs.alias("d").join(chosen, F.expr("cast(d.doc_id as bigint) <=> mixed_id")).select("d.*")
+    keyed = _keyed(docs)
+    taken = mixture(keyed, carried=("row",)).groupBy("row", "size", "pass").agg(F.sum("words").alias("words"))
+    return keyed.join(taken.where("size > 0 and 2 * words >= size").select("row"), "row").drop("row")
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

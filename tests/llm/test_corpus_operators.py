@@ -172,6 +172,13 @@ def test_stages_judge_each_row_by_its_own_text(spark, unclear_ids, monkeypatch):
     assert len(near) == 5 and [r.doc_id for r in near if "word1" in r.text] == [8]
 
 
+def test_mixing_stage_reads_each_row_twice_at_most(spark, unclear_ids):
+    mixed = [r.text for r in stages.mix_sources(spark, unclear_ids, "").collect()]
+    rows = [r.text for r in unclear_ids.collect()]
+    assert mixed and all(mixed.count(text) <= 2 * rows.count(text) for text in rows)
+    assert abs(sum(len(t.split()) for t in mixed) - 1.5 * sum(len(t.split()) for t in rows)) <= 31
+
+
 def test_packing_keeps_every_token(docs, known):
     from tokenizers import Tokenizer
 
