@@ -5,6 +5,9 @@ alignment, as far as they come in the same order: the longest increasing
 subsequence of their positions. The gaps between anchors are aligned in the
 same way, and equal words next to an anchor are taken along. A notice's
 coverage is the share of its words that found their partner.
+
+Similar licences differ in a few words: a name, a variant, a version. A match
+must hold all those words of its notice, and no name or variant besides.
 """
 
 from __future__ import annotations
@@ -30,9 +33,9 @@ NOTICES = {
         'on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License '
         "for the specific language governing permissions and limitations under the License."
     ),
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-4.0": "Licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-3.0": "Licensed under the GNU General Public License, version 3.",
     "GPL-3.0 header": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
@@ -50,6 +53,52 @@ NOTICES = {
     ),
 }
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
+#: Parts of a version that are often left out: v3, 3.0 and 3 are the same.
+LOOSE = re.compile(r"\bv(?=\d)|(?<=\d)\.0\b")
+#: Words of one-line notices that tell no licence from another.
+FILLER = frozenset("this work is licensed released under the a license version international universal".split())
+#: Names and variants of licences, and words of clauses that only some variants have.
+VARIANT = re.compile(
+    r"apache|mit|bsd|isc|zlib|mozilla|eclipse|general|lesser|affero|unlicense|cc0|nc|sa|nd|noncommercial|sharealike|noderivatives|noderivs"
+    r"|endorse|advertising|attribution|\d-clause|(?:cc-)?(?:by|attribution)(?:-[\w.]+)+"
+)
+NUMBER = re.compile(r"\d+(?:\.\d+)*")
+#: Notices of up to so many words are one line. Longer ones than the second
+#: number name their licence in the title, the first words.
+LINE, LONG, TITLE = 20, 400, 8
+
+
+def split(text: str) -> list[str]:
+    return WORD.findall(LOOSE.sub("", text.lower()))
+
+
+def is_variant(words: list[str], at: int) -> bool:
+    """Whether a word names a licence or variant, as "Library" does before "General"."""
+    return bool(VARIANT.fullmatch(words[at])) or words[at] == "library" and words[at + 1 : at + 2] == ["general"]
+
+
+def deciding(notice: list[str]) -> list[int]:
+    """Positions of the words that a match of ``notice`` must hold."""
+    if len(notice) <= LINE:
+        return [i for i, word in enumerate(notice) if word not in FILLER]
+    title = range(TITLE if len(notice) > LONG else len(notice))
+    # Numbers of clauses are often left out; those after "version" are not.
+    return [i for i in title if is_variant(notice, i) or NUMBER.fullmatch(notice[i]) and notice[i - 1] in ("version", "international", "cc0") or notice[i] == "4" and i < 3]
+
+
+def decided(text: list[str], first: int, pairs: list[tuple[int, int]], notice: list[str], needed: list[int]) -> bool:
+    """Whether aligned ``pairs`` hold the ``needed`` words and no variant besides."""
+    partner = {c: a for a, c in pairs}
+    if any(i not in partner for i in needed):
+        return False
+    size = TITLE if len(notice) > LONG else len(notice)
+    within = [(a, c) for a, c in pairs if c < size]
+    if not within:
+        return True
+    # Words that take the place of the notice's first or last ones count too.
+    start, end = within[0][0] - within[0][1], within[-1][0] + size - within[-1][1]
+    taken = {a for a, _ in within}
+    return not any(is_variant(text, at) for at in range(max(0, first + start), min(len(text), first + end)) if at - first not in taken)
 
 
 def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
@@ -91,23 +140,32 @@ def longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def find_notice(text: list[str], places: dict[str, list[int]], notice: list[str], least: float) -> tuple[float, int, int] | None:
+def find_notice(text: list[str], places: dict[str, list[int]], notice: list[str], least: float, needed: list[int]) -> tuple[float, int, int] | None:
     """Coverage, first and last word of the best match of a notice in a text.
 
-    A match may lack only so many of the notice's words. So it holds at least
-    one of any larger choice of them, and it is enough to look around the rarest.
+    A match holds all ``needed`` words, so it is enough to look around the
+    rarest. Without any, a match may lack only so many of the notice's words
+    that it holds at least one of any larger choice of them.
     """
     spare = len(notice) - -int(-least * len(notice) // 1)
-    rarest = sorted(range(len(notice)), key=lambda i: len(places.get(notice[i], ())))[: spare + 1]
+    rarest = sorted(needed or range(len(notice)), key=lambda i: len(places.get(notice[i], ())))[: 1 if needed else spare + 1]
     slack = spare + 2
     starts = sorted({at - i for i in rarest for at in places.get(notice[i], ())})
+    if len(notice) > LONG:
+        # Wider stretches cover the starts next to theirs.
+        starts, near, slack = [], starts, 2 * slack
+        for start in near:
+            if not starts or start > starts[-1] + slack // 2:
+                starts.append(start)
     best = None
     for start in starts:
-        first = max(0, start - slack)
-        pairs = align(text[first : start + len(notice) + slack], notice)
-        if len(pairs) >= least * len(notice):
-            found = (len(pairs) / len(notice), -(first + pairs[0][0]), first + pairs[-1][0])
-            best = max(best or found, found)
+        # The close stretch keeps words of a neighbouring notice out.
+        for room in (0, slack):
+            first = max(0, start - room)
+            pairs = align(text[first : max(0, start + len(notice) + room)], notice)
+            if len(pairs) >= least * len(notice) and decided(text, first, pairs, notice, needed):
+                found = (len(pairs) / len(notice), -(first + pairs[0][0]), first + pairs[-1][0])
+                best = max(best or found, found)
     return (best[0], -best[1], best[2]) if best else None
 
 
@@ -120,24 +178,26 @@ def licence_notices(docs: DataFrame, notices: dict[str, str] | None = None, leas
     so do null and empty texts. Rows that repeat or lack an id are scanned like
     any other. Other columns are ignored; an empty table gives no rows.
     """
-    known = {name: WORD.findall(text.lower()) for name, text in (NOTICES if notices is None else notices).items()}
+    known = {name: split(text) for name, text in (NOTICES if notices is None else notices).items()}
+    needed = {name: deciding(words) for name, words in known.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = {name: Counter(words) for name, words in known.items()}
+        names = {name: {known[name][i] for i in own} for name, own in needed.items()}
         every = set().union(*wanted.values()) if wanted else set()
         for batch in batches:
             out = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                words = WORD.findall((text.as_py() or "").lower())
+                words = split(text.as_py() or "")
                 common, found = every.intersection(words), False
-                near = [n for n, c in wanted.items() if sum(c[w] for w in common & c.keys()) >= least * len(known[n]) > 0]
+                near = [n for n, c in wanted.items() if names[n] <= common and sum(c[w] for w in common & c.keys()) >= least * len(known[n]) > 0]
                 if near:
                     places: dict[str, list[int]] = {}
                     for i, word in enumerate(words):
                         if word in common:
                             places.setdefault(word, []).append(i)
                 for name in near:
-                    if match := find_notice(words, places, known[name], least):
+                    if match := find_notice(words, places, known[name], least, needed[name]):
                         out.append((doc, name, *match))
                         found = True
                 if not found:

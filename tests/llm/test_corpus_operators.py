@@ -238,6 +238,26 @@ def test_licences_despite_changed_words(spark):
     assert found == {(1, "MIT text"), (2, "MIT"), (3, None)}
 
 
+def test_similar_licences_are_told_apart(spark):
+    texts = {name: f"Some words before. {text} And after." for name, text in licences.NOTICES.items()}
+    texts |= {"GPL-3.0 ": "Licensed under the GNU General Public License, version 3.0", "": "Released under the Other License."}
+    kinds = (" header", " text", " name", " short", " ")
+    numbers = dict(enumerate(texts))
+    rows = spark.createDataFrame([(i, texts[name]) for i, name in numbers.items()], "doc_id long, text string").repartition(4)
+    found = {}
+    for r in licences.licence_notices(rows).collect():
+        found.setdefault(numbers[r.doc_id], set()).add(r.licence)
+
+    def plain(name):
+        for kind in kinds:
+            name = (name or "").removesuffix(kind)
+        return name
+
+    # Full texts may quote the notices of their own and of other licences.
+    wrong = {name: own for name, own in found.items() if {plain(n) for n in own if len(texts[name]) < 3000 or n and n.endswith(" text")} != {plain(name)}}
+    assert wrong == {}
+
+
 def test_disguised_words_are_read(docs):
     reader = toxicity.Restorer(toxicity.character_model(docs.sparkSession.createDataFrame([(1, "what an idiot said to that idiot in a silly tale " * 50)], "doc_id long, text string")))
     assert all("idiot" in reader.words(f"so {word} it is") for word in ("1d10t", "i d i o t", "idiooooot", "i.d.i.o.t"))
