@@ -16,6 +16,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,66 @@ NOTICES = {
         "copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
     ),
 }
+
+
+def _short_notices() -> dict[str, str]:
+    """One-line notices of further licences, and other common wordings."""
+    out = {"CC-BY-4.0 short": "Licensed under CC BY 4.0.", "CC0-1.0": "Licensed under CC0 1.0.", "CC0-1.0 name": "Licensed under CC0 1.0 Universal."}
+    for code, name in CREATIVE_COMMONS.items():
+        out.setdefault(f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.")
+        out[f"CC-{code}-4.0 name"] = f"Licensed under a Creative Commons {name} 4.0 International License."
+    for code, kind, versions in (("GPL", "General", "2"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3")):
+        for version in versions:
+            out[f"{code}-{version}.0"] = f"Licensed under the GNU {kind} Public License, version {version}."
+    out["LGPL-2.1"] = "Licensed under the GNU Lesser General Public License, version 2.1."
+    out["LGPL-2.0"] = "Licensed under the GNU Library General Public License, version 2."
+    for version in ("1.1", "2.0"):
+        out[f"MPL-{version}"] = f"Licensed under the Mozilla Public License, version {version}."
+        out[f"EPL-{version[0]}.0"] = f"Licensed under the Eclipse Public License, version {version[0]}.0."
+    for version in ("1.2", "1.3"):
+        out[f"GFDL-{version}"] = f"Licensed under the GNU Free Documentation License, version {version}."
+    names = {"BSD": "BSD", "BSD-2-Clause": "BSD 2-Clause", "BSD-3-Clause": "BSD 3-Clause", "BSD-4-Clause": "BSD 4-Clause", "ISC": "ISC", "Zlib": "zlib"}
+    out |= {key: f"Released under the {name} License." for key, name in names.items()}
+    return out | {"Unlicense": "Released under the Unlicense.", "OFL-1.1": "Licensed under the SIL Open Font License, Version 1.1."}
+
+
+def _headers() -> dict[str, str]:
+    """File headers of the GNU licences that are worded like that of GPL-3.0."""
+    gpl, out = NOTICES["GPL-3.0 header"], {}
+    for name, kind, version in (("GPL-2.0", "General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")):
+        out[f"{name} header"] = gpl.replace("General", kind).replace("version 3", f"version {version}")
+    return out
+
+
+def _full_texts() -> dict[str, str]:
+    """Whole licences; some are worded like another but for title and a few clauses."""
+    out = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in files(__package__).joinpath("licence_texts").iterdir() if f.name.endswith(".txt")}
+    out["AGPL-3.0"] = out["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("29 June", "19 November")
+    for code, name in CREATIVE_COMMONS.items():
+        out[f"CC-{code}-4.0"] = out["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", name)
+    start, disclaimer = out["BSD-2-Clause"].split("THIS SOFTWARE IS", 1)
+    endorse = (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission. "
+    )
+    advertise = (
+        "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+        "This product includes software developed by the organization. "
+    )
+    out["BSD-3-Clause"] = f"{start} 3. {endorse} THIS SOFTWARE IS{disclaimer}"
+    out["BSD-4-Clause"] = f"{start} 3. {advertise} 4. {endorse} THIS SOFTWARE IS{disclaimer}"
+    return {f"{name} text": text for name, text in sorted(out.items())}
+
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+NOTICES = _short_notices() | _headers() | _full_texts() | NOTICES
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: Parts of a version that are often left out: v3, 3.0 and 3 are the same.
 LOOSE = re.compile(r"\bv(?=\d)|(?<=\d)\.0\b")

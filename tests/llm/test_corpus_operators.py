@@ -240,7 +240,7 @@ def test_licences_despite_changed_words(spark):
 
 def test_similar_licences_are_told_apart(spark):
     texts = {name: f"Some words before. {text} And after." for name, text in licences.NOTICES.items()}
-    texts |= {"GPL-3.0 ": "Licensed under the GNU General Public License, version 3.0", "": "Released under the Other License."}
+    texts |= {"GPL-3.0 ": "Licensed under the GNU General Public License, version 3.0", "BSD ": "Licensed under the BSD License.", "": "Released under the Other License."}
     kinds = (" header", " text", " name", " short", " ")
     numbers = dict(enumerate(texts))
     rows = spark.createDataFrame([(i, texts[name]) for i, name in numbers.items()], "doc_id long, text string").repartition(4)
