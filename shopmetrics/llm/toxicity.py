@@ -16,6 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,14 @@ STANDS_FOR = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
 }
 #: Prices in nats: a sign for a letter, a sign that is none after all, a letter
-#: left out of a repetition, a gap closed.
-SIGN, KEPT, REPEAT, GAP = 1.0, 8.0, 0.5, 0.5
+#: left out of a repetition, a gap closed. Many plain words have doubled letters,
+#: so reading two as one costs more.
+SIGN, KEPT, REPEAT, GAP, DOUBLED = 1.0, 8.0, 0.5, 0.5, 4.0
 WORD = re.compile(r"[^\W\d_]+")
 LETTER = re.compile(r"[^\W\d_]")
 _SIGNS = re.escape("".join(STANDS_FOR))
 SIGNED = re.compile(f"[{_SIGNS}]")
-REPEATED = re.compile(r"([^\W\d_])\1\1", re.I)
+REPEATED = re.compile(r"([^\W\d_])\1", re.I)
 SPACED = re.compile(rf"(?<![^\W_])[^\W_@$!|+€](?:[ ._*-](?:[^\W_]|[@$!|+€])){{2,}}(?![^\W_])")
 #: Symbols of the character model: a to z, the Latin-1 letters, other letters, all else.
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -47,6 +49,8 @@ PER_CLASS = 2000
 BEGINNINGS = (4, 5, 6, 7)
 #: Restored words that a task remembers before it starts afresh.
 CACHED_WORDS = 200_000
+#: Longer words are data such as links or keys, which hardly come again.
+CACHED_LENGTH = 64
 
 
 def _symbol_table() -> np.ndarray:
@@ -93,11 +97,19 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return (-np.log(counts / counts.sum(axis=2, keepdims=True))).astype(np.float32)
 
 
+@lru_cache(maxsize=50_000)
+def shows_disguise(word: str) -> bool:
+    """Whether a word has repeated letters, or signs among its letters."""
+    return bool(REPEATED.search(word) or SIGNED.search(word) and LETTER.search(word))
+
+
 class Restorer:
     """Reads disguised words as the plain ones that are most likely meant."""
 
     def __init__(self, prices: np.ndarray):
-        self.prices, self.table, self.known = prices, _symbol_table(), {}
+        # Plain lists and numbers are read faster one by one than arrays.
+        self.prices, self.table, self.known = prices.ravel().tolist(), _symbol_table(), {}
+        self.pieces: dict[str, list[int]] = {}
         self.signs = np.zeros(0x10000, bool)
         self.signs[[ord(sign) for sign in STANDS_FOR]] = True
 
@@ -113,30 +125,49 @@ class Restorer:
             options = [(x * length, price) for x, price in letters]
             if length > 2:
                 options += [(x * n, price + REPEAT) for x, price in letters for n in (1, 2)]
+            elif length == 2:
+                options += [(x, price + DOUBLED) for x, price in letters]
             out.append(options)
         return out
 
+    def coded(self, piece: str) -> list[int]:
+        """The symbols of a piece; short ones are remembered."""
+        if piece in self.pieces:
+            return self.pieces[piece]
+        own = symbols(piece, self.table).tolist()
+        if len(piece) <= 2:
+            self.pieces[piece] = own
+        return own
+
     def restore(self, word: str) -> str:
         """The cheapest reading of a word, by Viterbi search over its last two symbols."""
         word = word.lower()
         if word in self.known:
             return self.known[word]
-        paths = {(0, 0): (0.0, "")}
+        # A path ends in its last piece and a link to the pieces before it.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for options in [*self.readings(word), [(" ", 0.0)]]:
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (spent, text) in paths.items():
-                for piece, price in options:
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            coded = [(piece, price, self.coded(piece)) for piece, price in options]
+            for (a, b), (spent, trail) in paths.items():
+                for piece, price, own in coded:
                     x, y, total = a, b, spent + price
-                    for symbol in symbols(piece, self.table).tolist():
-                        total += float(self.prices[x, y, symbol])
+                    for symbol in own:
+                        total += self.prices[(x * SYMBOLS + y) * SYMBOLS + symbol]
                         x, y = y, symbol
                     if (x, y) not in after or total < after[x, y][0]:
-                        after[x, y] = (total, text + piece)
+                        after[x, y] = (total, (trail, piece))
             paths = after
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        self.known[word] = min(paths.values())[1]
-        return self.known[word]
+        trail, pieces = min(paths.values(), key=lambda path: path[0])[1], []
+        while trail:
+            trail, piece = trail
+            pieces.append(piece)
+        plain = "".join(reversed(pieces))
+        if len(word) <= CACHED_LENGTH:
+            if len(self.known) > CACHED_WORDS:
+                self.known = {}
+            self.known[word] = plain
+        return plain
 
     def disguised(self, text: str) -> set[str]:
         """The parts of a text that show a sign of disguise."""
@@ -149,11 +180,12 @@ class Restorer:
         out = set()
         if (alone[:-4] & alone[2:-2] & alone[4:]).any():
             out.update(found[0] for found in SPACED.finditer(text))
-        repeated = letter[2:] & (codes[2:] == codes[1:-1]) & (codes[1:-1] == codes[:-2])
+        own = self.table[codes]
+        repeated = letter[1:] & (own[1:] == own[:-1])
         if repeated.any() or (sign[1:] & letter[:-1] | sign[:-1] & letter[1:]).any():
             for word in set(text.split()):
                 word = word.strip(".,;:?!\"'()*#%&")
-                if REPEATED.search(word) or SIGNED.search(word) and LETTER.search(word):
+                if (shows_disguise if len(word) <= CACHED_LENGTH else shows_disguise.__wrapped__)(word):
                     out.add(word)
         return out
 
@@ -161,9 +193,7 @@ class Restorer:
         """The distinct words of a text in lower case, restored ones among them."""
         out = set(WORD.findall(text.lower()))
         for word in self.disguised(text):
-            # Long runs are data such as links or keys; they are read in parts.
-            for part in re.findall(r".{1,64}", word, re.S):
-                out.update(WORD.findall(self.restore(part)))
+            out.update(WORD.findall(self.restore(word)))
         return out
 
 

@@ -260,7 +260,11 @@ def test_similar_licences_are_told_apart(spark):
 
 def test_disguised_words_are_read(docs):
     reader = toxicity.Restorer(toxicity.character_model(docs.sparkSession.createDataFrame([(1, "what an idiot said to that idiot in a silly tale " * 50)], "doc_id long, text string")))
-    assert all("idiot" in reader.words(f"so {word} it is") for word in ("1d10t", "i d i o t", "idiooooot", "i.d.i.o.t"))
+    assert all("idiot" in reader.words(f"so {word} it is") for word in ("1d10t", "i d i o t", "idiooooot", "i.d.i.o.t", "iidiioott", "IiDdiot"))
+    # Words across the 64th character of a run, and longer than that.
+    spaced = [" ".join("whatasillytaleinasillytale"[:n] + "toanidiot") for n in range(20, 27)]
+    assert all("idiot" in reader.restore(run).split() for run in spaced)
+    assert "idiot" in reader.words(f"so {'i' * 50}{'d' * 50}{'i' * 50}ot it is") and "silly" in reader.restore("silly")
 
 
 @pytest.mark.parametrize("score, label, parts, held", [(quality.document_quality, "quality", 5, 0), (toxicity.document_toxicity, "toxic", 4, 2)])
