@@ -173,6 +173,18 @@ def monthly_return_rates(spark: SparkSession, location: str) -> DataFrame:
     return pipeline(spark, location).monthly_return_rates()
 
 
+def product_view_conversion(spark: SparkSession, location: str) -> DataFrame:
+    return pipeline(spark, location).product_view_conversion()
+
+
+def cohort_lifetime_value(spark: SparkSession, location: str) -> DataFrame:
+    return pipeline(spark, location).cohort_lifetime_value()
+
+
+def double_counted_revenue_daily(spark: SparkSession, location: str) -> DataFrame:
+    return pipeline(spark, location).double_counted_revenue_daily()
+
+
 def source_quality_report(spark: SparkSession, location: str) -> DataFrame:
     return pipeline(spark, location).source_quality_report()
 

@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmetrics.functions.segments import live_line
 from shopmetrics.functions.time import days_between, local_date, month_start
-from shopmetrics.operators.lifecycle import MONTHLY_USER_TYPES_SQL
+from shopmetrics.operators.lifecycle import ACTIVITY_DAYS_SQL, MONTHLY_USER_TYPES_SQL
 from shopmetrics.operators.marts import ratio
-from shopmetrics.operators.orders import CLEANSED_ORDERS_SQL
+from shopmetrics.operators.orders import CLEANSED_ORDERS_SQL, order_lines
 from shopmetrics.settings import DEFAULT, KpiSettings
 
 STAGES = ("product", "cart", "purchase")
 REPEAT_DAYS = 30
+#: Path of a product page: the product's id, then nothing or a query string.
+PRODUCT_PAGE = r"^/product/(0|[1-9][0-9]{0,18})(?:\?[\s\S]*)?\z"
 
 
 def session_funnel_daily(events: DataFrame, settings: KpiSettings = DEFAULT) -> DataFrame:
@@ -100,6 +103,53 @@ def monthly_return_rates(orders: DataFrame, items: DataFrame, products: DataFram
     return rates.select("month", "department", "category", "lines", "cancelled", "returned", ratio("returned", "lines").alias("return_rate"), "returned_sales")
 
 
+def product_view_conversion(
+    orders: DataFrame, items: DataFrame, products: DataFrame, events: DataFrame, settings: KpiSettings = DEFAULT
+) -> DataFrame:
+    """Signed-in viewers of each product, and how many of them buy it later on.
+
+    A viewer is a buyer when an order of the product was placed at or after
+    their first view of it. That holds just when their latest order was, so
+    views and orders shrink to two times per user and product before they meet,
+    and no purchase is compared with a view one by one.
+    """
+    viewed = F.regexp_extract("uri", PRODUCT_PAGE, 1)
+    views = events.where(F.col("user_id").isNotNull() & (F.col("event_type") == "product") & (viewed != "")).select(
+        "user_id", viewed.try_cast("bigint").alias("product_id"), F.col("created_at").alias("viewed_at"), F.lit(None).cast("timestamp").alias("ordered_at")
+    )
+    kept = order_lines(orders, items).where(live_line("item_status", "order_status", settings.void_statuses))
+    bought = kept.where("user_id is not null and product_id is not null").select(
+        "user_id", "product_id", F.lit(None).cast("timestamp").alias("viewed_at"), F.col("created_at").alias("ordered_at")
+    )
+    pairs = views.union(bought).groupBy("user_id", "product_id").agg(F.min("viewed_at").alias("viewed_at"), F.max("ordered_at").alias("ordered_at"))
+    shares = pairs.where("viewed_at is not null").groupBy("product_id").agg(
+        F.count("*").alias("viewers"), F.count_if(F.col("ordered_at") >= F.col("viewed_at")).alias("buyers")
+    )
+    listed = products.select(F.col("id").alias("product_id"))
+    return shares.join(listed, "product_id", "left_semi").withColumn("conversion", ratio("buyers", "viewers"))
+
+
+def cohort_lifetime_value(facts: DataFrame) -> DataFrame:
+    """Running revenue per user of each monthly cohort since its first month.
+
+    ``facts`` has one row per active user-day with its sales. Every cohort has a
+    row for each month up to the latest one with activity, also for months
+    without sales.
+    """
+    known = facts.where("user_id is not null").select("user_id", "date", "sales")
+    first = F.min("date").over(Window.partitionBy("user_id"))
+    days = known.select(month_start(first).alias("cohort_month"), month_start("date").alias("month"), (F.col("date") == first).cast("long").alias("joined"), "sales")
+    months = days.groupBy("cohort_month", "month").agg(F.sum("sales").alias("sales"), F.sum("joined").alias("joined"))
+    since = F.months_between("month", "cohort_month").cast("bigint").alias("months_since")
+    latest = months.select(F.max("month")).scalar()
+    grid = months.where("month = cohort_month").select(
+        "cohort_month", F.col("joined").alias("cohort_users"), F.explode(F.sequence("cohort_month", latest, F.expr("interval 1 month"))).alias("month")
+    )
+    filled = grid.join(months.drop("joined"), ["cohort_month", "month"], "left").select("cohort_month", since, "cohort_users", F.coalesce("sales", F.lit(0.0)).alias("sales"))
+    running = F.sum("sales").over(Window.partitionBy("cohort_month").orderBy("months_since").rowsBetween(Window.unboundedPreceding, 0))
+    return filled.withColumn("cumulative_sales", running).withColumn("value_per_user", ratio("cumulative_sales", "cohort_users"))
+
+
 # Reference SQL, used to test the reports.
 _JST_DATE = "CAST(timezone('UTC', created_at) + INTERVAL 9 HOUR AS DATE)"
 
@@ -165,3 +215,40 @@ SELECT month, department, category, count(*) AS lines,
     coalesce(sum(sale_price * 150) FILTER (WHERE status = 'Returned'), 0) AS returned_sales
 FROM lines JOIN placed USING (order_id) LEFT JOIN listed USING (product_id) GROUP BY 1, 2, 3
 """
+
+PRODUCT_VIEW_CONVERSION_SQL = f"""
+WITH catalog AS (SELECT DISTINCT id AS product_id, '/product/' || id AS page FROM products),
+views AS (
+    SELECT product_id, user_id, min(timezone('UTC', created_at) + INTERVAL 9 HOUR) AS first_view
+    FROM site_events JOIN catalog ON split_part(uri, '?', 1) = page
+    WHERE event_type = 'product' AND user_id IS NOT NULL GROUP BY 1, 2
+),
+judged AS (
+    SELECT v.*, EXISTS (
+        SELECT 1 FROM ({CLEANSED_ORDERS_SQL}) l
+        WHERE l.user_id = v.user_id AND l.product_id = v.product_id AND l.order_time_jst >= v.first_view
+    ) AS bought FROM views v
+)
+SELECT product_id, count(*) AS viewers, count(*) FILTER (WHERE bought) AS buyers, count(*) FILTER (WHERE bought) / count(*) AS conversion
+FROM judged GROUP BY 1
+"""
+
+COHORT_LIFETIME_VALUE_SQL = f"""
+WITH acts AS (SELECT * FROM ({ACTIVITY_DAYS_SQL}) WHERE user_id IS NOT NULL),
+members AS (SELECT user_id, date_trunc('month', min(date)) AS cohort_month FROM acts GROUP BY 1),
+steps AS (SELECT unnest(generate_series(0, 600)) AS months_since),
+grid AS (
+    SELECT cohort_month, months_since, count(*) AS cohort_users FROM members, steps
+    WHERE cohort_month + to_months(months_since::INT) <= (SELECT max(date) FROM acts) GROUP BY 1, 2
+),
+spent AS (
+    SELECT cohort_month, date_diff('month', cohort_month, order_time_jst) AS spent_after, sum(sales_jpy) AS yen
+    FROM ({CLEANSED_ORDERS_SQL}) JOIN members USING (user_id) GROUP BY 1, 2
+)
+SELECT CAST(g.cohort_month AS DATE) AS cohort_month, months_since, cohort_users,
+    coalesce(sum(yen) FILTER (WHERE spent_after = months_since), 0) AS sales,
+    coalesce(sum(yen), 0) AS cumulative_sales,
+    coalesce(sum(yen), 0) / cohort_users AS value_per_user
+FROM grid g LEFT JOIN spent s ON s.cohort_month = g.cohort_month AND spent_after <= months_since
+GROUP BY g.cohort_month, months_since, cohort_users
+"""

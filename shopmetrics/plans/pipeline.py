@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics.operators import approx, journeys, lifecycle, marts, orders, quality, reports, spend
+from shopmetrics.operators import approx, audits, journeys, lifecycle, marts, orders, quality, reports, spend
 from shopmetrics.settings import DEFAULT, KpiSettings
 from shopmetrics.sources.tables import EVENTS, ITEMS, ORDERS, PRODUCTS, USERS, load_sources
 
@@ -177,6 +177,15 @@ class KpiPipeline:
     def monthly_return_rates(self) -> DataFrame:
         return journeys.monthly_return_rates(self.orders, self.items, self.products, self.settings)
 
+    def product_view_conversion(self) -> DataFrame:
+        return journeys.product_view_conversion(self.orders, self.items, self.products, self.events, self.settings)
+
+    def cohort_lifetime_value(self) -> DataFrame:
+        return journeys.cohort_lifetime_value(self.facts)
+
+    def double_counted_revenue_daily(self) -> DataFrame:
+        return audits.double_counted_revenue_daily(self.orders, self.items, self.products, self.settings)
+
     def source_quality_report(self) -> DataFrame:
         return quality.source_quality_report(self.sources)
 
