@@ -60,7 +60,7 @@ class Keys:
     def in_class(self, own: np.ndarray, at: int) -> np.ndarray:
         """Keys for meeting sets whose larger one is in class ``at``."""
         apart = 2 * (self.edges[at + 1] - 1) * (100 - self.percent) // (100 + self.percent)
-        slices = apart + 1 + max(2, apart // 4)
+        slices = apart + 1 + max(2, apart // 8)
         place = (own >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
         own_class = np.array([at], np.uint64) * _CLASS
