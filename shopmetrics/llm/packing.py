@@ -59,7 +59,7 @@ def hilbert_key(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """How byte-level tokenizers write bytes that are not printable: as letters from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     return {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in printable)}
@@ -80,7 +80,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
         self.cached, self.known, self.older = cached, {}, {}
 
     def _packed(self, ids: list[int]) -> bytes:
