@@ -2,25 +2,26 @@
 
 Both tokenizers split the same bytes. Where tokens of both end at one byte, the
 text falls into groups, and all tokens of a group are linked. Each distinct pair
-of linked ids gets a slot by a minimal perfect hash, so counts are plain vectors:
-tasks count their own documents, and the vectors are summed up as a tree. A last
-pass aligns the documents again and looks their pairs up.
+of linked ids gets a slot by a minimal perfect hash, so counts are plain vectors,
+which are summed up as a tree. A second pass aligns the documents again and looks
+their pairs up.
 
-Neither tokenizer joins two words over a single blank, so texts are aligned by
-words, and a worker process remembers the words it has seen.
+Neither tokenizer joins two words over a single blank. So texts are aligned by
+their distinct words, some megabytes of text at once.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,97 +30,155 @@ from shopmetrics.llm.packing import byte_letters
 from shopmetrics.llm.shingles import mixed
 from shopmetrics.llm.tables import read, stored
 
-#: Words that a worker process remembers before it starts afresh.
-CACHED_WORDS = 200_000
+#: Characters of text that are aligned at once. A longer text is aligned alone.
+TOGETHER = 6_000_000
 #: Pairs that are hashed and counted at once, about 16 bytes each. More take further passes.
 PAIRS = 2_000_000
 #: Slots in a piece of a count vector, and vectors that one task adds up.
 PIECE, FAN = 1 << 16, 16
-#: A blank between two words, at which both tokenizers split.
+#: A blank between two words, at which both tokenizers split, and texts that have other blanks.
 BLANK = re.compile(r"(?<=\S) (?=\S)")
-UNEVEN = re.compile(r"^\s|\s\s|\s$")
+UNEVEN = re.compile(r"^ | $| \s|\s ")
+#: How byte-level tokenizers part a text before they merge bytes.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bits of a pair that hold the second tokenizer's id.
 SECOND_ID = 32
 
 
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """Where stretches of these lengths begin when laid end to end, and the last one's end."""
+    return np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths, dtype=np.int64)])
+
+
+def within(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of whole numbers in each stretch."""
+    return np.diff(bounds_of(values)[bounds])
+
+
+def spread(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, as many as its length says, one after another."""
+    return np.repeat(first - bounds_of(lengths)[:-1], lengths) + np.arange(lengths.sum())
+
+
+class Words:
+    """Some distinct words and their linked tokens, all in flat arrays by word."""
+
+    def __init__(self, fits: np.ndarray, tokens: list[np.ndarray], owners: list[np.ndarray], ends: list[np.ndarray]):
+        count, (first, second) = len(fits), tokens
+        self.fits, self.tokens = fits, tokens
+        # A group ends where tokens of both end.
+        end = np.zeros(max((int(own[-1]) for own in ends if len(own)), default=0) + 1, np.int8)
+        for own in ends:
+            end[own] += 1
+        lasts = [end[own] == 2 for own in ends]
+        self.group = [np.cumsum(last) - last for last in lasts]
+        self.bounds = [bounds_of(np.bincount(own, minlength=int(lasts[0].sum()))) for own in self.group]
+        self.n = [*(np.bincount(own, minlength=count) for own in owners), np.bincount(owners[0][lasts[0]], minlength=count)]
+        # Each first token meets all second ones of its group.
+        meets = np.diff(self.bounds[1])[self.group[0]]
+        partner = spread(self.bounds[1][self.group[0]], meets)
+        self.pairs = np.repeat(first.astype(np.int64), meets) << SECOND_ID | second[partner]
+        self.links = bounds_of(np.bincount(owners[0], meets, count).astype(np.int64))
+
+    def written(self) -> pa.Array:
+        """The groups of each word as text."""
+        (first, second), (group_a, group_b), (bounds_a, bounds_b) = self.tokens, self.group, self.bounds
+        place = [np.arange(len(first)) + bounds_b[group_a], np.arange(len(second)) + bounds_a[group_b + 1]]
+        ids, signs = np.zeros(len(first) + len(second), np.int64), np.zeros(len(first) + len(second), np.int8)
+        ids[place[0]], ids[place[1]] = first, second
+        signs[place[0][bounds_a[1:] - 1]], signs[place[1][bounds_b[1:] - 1]] = 1, 2
+        bounds = bounds_of(self.n[0] + self.n[1])
+        signs[bounds[1:][self.fits] - 1] = 3
+        each = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array([",", "|", ";", ""]).take(pa.array(signs)), "")
+        return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), each), "")
+
+
 class Aligner:
-    """Linked tokens of texts, remembered by word."""
+    """Aligns the tokens of a byte-level tokenizer and of a sentence piece model."""
 
     def __init__(self, definition: str, model: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.a, self.b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
         self.a.encode_special_tokens = True
         letters = {letter: byte for byte, letter in byte_letters().items()}
-        self.a_bytes = {i: bytes(letters.get(c, ord(c) & 255) for c in entry) for entry, i in self.a.get_vocab(with_added_tokens=False).items()}
+        a_bytes = {bytes(letters.get(c, ord(c) & 255) for c in entry): i for entry, i in self.a.get_vocab(with_added_tokens=False).items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.lengths = [np.zeros(max(a_bytes.values()) + 1, np.int64), np.array(list(map(len, self.b_bytes)))]
+        self.lengths[0][list(a_bytes.values())] = list(map(len, a_bytes))
         self.by_word = not any(re.search("[^▁]▁", p) for p in pieces)
-        self.age = 0
-        self.forget()
-
-    def forget(self) -> None:
-        self.age += 1
-        self.known: dict[str, int] = {}
-        self.unfit: set[int] = set()  # words whose tokens don't make up their bytes
-        self.sizes: list[tuple[int, int, int, int]] = []  # tokens of both, groups, links
-        self.groups: list[str] = []
-        self.pairs: list[dict[int, int]] = []  # how often each pair of ids is linked
-
-    def _learn(self, words: list[str]) -> None:
-        firsts = self.a.encode_batch_fast([f" {word}" for word in words], add_special_tokens=False)
-        for word, first, second in zip(words, firsts, self.b.encode(words, num_threads=1)):
-            self.known[word] = len(self.groups)
-            self._align(f" {word}".encode(), first.ids, second)
-
-    def _align(self, text: bytes, first: list[int], second: list[int]) -> None:
-        parts_a, parts_b = [self.a_bytes[i] for i in first], [self.b_bytes[i] for i in second]
-        fits = b"".join(parts_a) == text == b"".join(parts_b)
-        groups, links, pairs = [], 0, {}
-        i = j = 0
-        while fits and i < len(first):
-            start_a, start_b, end_a, end_b = i, j, len(parts_a[i]), len(parts_b[j])
-            i, j = i + 1, j + 1
-            while end_a != end_b:
-                if end_a < end_b:
-                    end_a, i = end_a + len(parts_a[i]), i + 1
-                else:
-                    end_b, j = end_b + len(parts_b[j]), j + 1
-            own_a, own_b = first[start_a:i], second[start_b:j]
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            links += len(own_a) * len(own_b)
-            counts_b = Counter(own_b).items()
-            for x, n in Counter(own_a).items():
-                for y, m in counts_b:
-                    pairs[x << SECOND_ID | y] = pairs.get(x << SECOND_ID | y, 0) + n * m
-        if not fits:
-            self.unfit.add(len(self.groups))
-        self.sizes.append((len(first), len(second), len(groups), links))
-        self.groups.append(";".join(groups))
-        self.pairs.append(pairs)
-
-    def read(self, texts: list[str]) -> list[list[int]]:
-        """Numbers of the words of each text; none if both tokenizers' bytes aren't the text's."""
-        if len(self.known) > CACHED_WORDS:
-            self.forget()
-        words = [([text] if not self.by_word else BLANK.split(text) if UNEVEN.search(text) else text.split(" ")) if text else [] for text in texts]
-        self._learn(list(set().union(*words) - self.known.keys()))
-        out = []
-        for text, own in zip(texts, words):
-            numbers = [self.known[word] for word in own]
-            if not self.unfit.isdisjoint(numbers):
-                if text not in self.known:
-                    self._learn([text])
-                numbers = [] if self.known[text] in self.unfit else [self.known[text]]
-            out.append(numbers)
-        return out
+        # Ids that follow the order of merges let a faster encoder read common words.
+        parts = json.loads(definition)["pre_tokenizer"] or {}
+        ordered = [a_bytes.get(b"".join(bytes(letters.get(c, ord(c) & 255) for c in part) for part in pair)) for pair in self._merges(definition)]
+        plain = parts.get("type") == "ByteLevel" and parts.get("use_regex", True) and not parts.get("add_prefix_space") and ordered == sorted(ordered)
+        self.fast = Encoding("fast", pat_str=PARTS, mergeable_ranks={b: i for b, i in a_bytes.items() if self.lengths[0][i]}, special_tokens={}) if plain else None
+
+    @staticmethod
+    def _merges(definition: str) -> list[list[str]]:
+        return [pair.split(" ") if isinstance(pair, str) else pair for pair in json.loads(definition)["model"]["merges"]]
+
+    def split(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The distinct words of ``texts``, the word at each place, and where each text's words begin."""
+        if self.by_word:
+            parts = [(BLANK.split(text) if UNEVEN.search(text) else text.split(" ")) if text else [] for text in texts]
+        else:
+            parts = [[text] if text else [] for text in texts]
+        found = pa.array(chain.from_iterable(parts), pa.string()).dictionary_encode()
+        return found.dictionary.to_pylist(), found.indices.to_numpy().astype(np.int64), bounds_of(np.fromiter(map(len, parts), np.int64, len(parts)))
+
+    def _first_ids(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """Ids of all words, each after a blank, and the order in which they were read."""
+        common = np.array([self.fast is not None and max(word) <= "\xff" and not word[0].isspace() for word in words], bool)
+        order = np.concatenate([np.flatnonzero(common), np.flatnonzero(~common)])
+        ids = self.fast.encode_ordinary("".join(f" {words[i]}" for i in np.flatnonzero(common))) if common.any() else []
+        for found in self.a.encode_batch_fast([f" {words[i]}" for i in np.flatnonzero(~common)], add_special_tokens=False):
+            ids += found.ids
+        return ids, order
+
+    def align(self, words: list[str]) -> tuple[Words, np.ndarray]:
+        """The linked tokens of ``words``, in another order, and the place of each word in it."""
+        found, order = self._first_ids(words)
+        words = [words[i] for i in order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        texts = [f" {word}".encode() for word in words]
+        starts = bounds_of(np.fromiter(map(len, texts), np.int64, len(texts)))
+        first = np.array(found, np.int64)
+        ends = np.cumsum(self.lengths[0][first])
+        if len(ends) and ends[-1] != starts[-1]:
+            raise ValueError("the first tokenizer does not keep all bytes")
+        listed = self.b.encode(words, num_threads=1)
+        second, tokens = np.fromiter(chain.from_iterable(listed), np.int64), np.fromiter(map(len, listed), np.int64, len(listed))
+        spelled = b"".join(map(self.b_bytes.__getitem__, second.tolist()))
+        own = bounds_of(self.lengths[1][second])[bounds_of(tokens)].tolist()
+        fits = np.array([text == spelled[a:b] for text, a, b in zip(texts, own, own[1:])], bool)
+        owners = [np.searchsorted(starts, ends, "left") - 1, np.repeat(np.arange(len(words)), tokens)]
+        kept = [fits[owner] for owner in owners]
+        tokens, owners = [x[k] for x, k in zip((first, second), kept)], [x[k] for x, k in zip(owners, kept)]
+        return Words(fits, tokens, owners, [np.cumsum(n[x]) for n, x in zip(self.lengths, tokens)]), place
+
+    def read(self, texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray]:
+        """Linked words, the word at each place, and where each text's words begin.
+
+        Texts that the tokens of either don't make up byte by byte have none.
+        """
+        words, number, bounds = self.split(texts)
+        linked, place = self.align(words)
+        number = place[number]
+        unfit = within(~linked.fits[number], bounds) > 0
+        if unfit.any():
+            sizes = np.diff(bounds)
+            number, bounds = number[np.repeat(~unfit, sizes)], bounds_of(np.where(unfit, 0, sizes))
+        return linked, number, bounds
 
 
 @lru_cache(maxsize=1)
 def aligner(definition: str, model: bytes) -> Aligner:
-    """The aligner of a worker process, which keeps it and its words from task to task."""
+    """The aligner of a worker process, which keeps it from task to task."""
     return Aligner(definition, model)
 
 
@@ -161,47 +220,37 @@ class PairTable:
         return np.where((slots >= 0) & (self.keys[slots] == keys), slots, -1)
 
 
-class PerWord:
-    """Something worked out once for each word that an aligner knows."""
-
-    def __init__(self, own: Aligner, work: Callable[[list[dict[int, int]]], Iterable]):
-        self.own, self.work, self.age, self.values = own, work, 0, {}
-
-    def read(self, batch: pa.RecordBatch) -> list[list[int]]:
-        """The words of each text, all of which ``values`` then has."""
-        texts = self.own.read(batch.column("text").to_pylist())
-        if self.age != self.own.age:
-            self.age, self.values = self.own.age, {}
-        new = list(set().union(*texts) - self.values.keys())
-        self.values.update(zip(new, self.work([self.own.pairs[word] for word in new])))
-        return texts
-
-
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, about as many at once as have ``TOGETHER`` characters."""
     for whole in batches:
-        for at in range(0, whole.num_rows, 200):
-            yield whole.slice(at, 200)
-
-
-def _flat(pairs: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of some words, and where each word's begin."""
-    return np.fromiter(chain.from_iterable(pairs), np.int64), np.cumsum([0, *map(len, pairs)])
+        ends = np.cumsum(pc.utf8_length(whole.column("text")).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < whole.num_rows:
+            before = ends[at - 1] if at else 0
+            size = max(1, int(np.searchsorted(ends, before + TOGETHER, "right")) - at)
+            yield whole.slice(at, size)
+            at += size
 
 
 def linked_pairs(docs: DataFrame, made: Callable[[], Aligner]) -> DataFrame:
-    """pair: the distinct pairs of linked ids in ``docs`` (text)."""
+    """pair and docs: how many of some ``docs`` (text) have each pair of ids linked.
+
+    Pairs come again for other documents.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        words = PerWord(made(), lambda pairs: pairs)
-        for batch in _small(batches):
-            before = set(words.values) if words.age == words.own.age else set()
-            texts = words.read(batch)
-            new = set().union(*(words.values[word] for word in set().union(*texts) - before)) - seen
-            seen = new if len(seen) > PAIRS else seen | new
-            yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64())], ["pair"])
+        for batch in _together(batches):
+            words, number, bounds = made().read(batch.column("text").to_pylist())
+            pairs, kind = np.unique(words.pairs, return_inverse=True)
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+            owner, number = np.divmod(np.unique(owner * max(1, len(words.fits)) + number), max(1, len(words.fits)))
+            sizes = np.diff(words.links)[number]
+            held = np.unique(np.repeat(owner, sizes) * max(1, len(pairs)) + kind[spread(words.links[number], sizes)])
+            counts = np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
+            seen = counts > 0
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[seen]), pa.array(counts[seen])], ["pair", "docs"])
 
-    return docs.select("text").mapInArrow(run, "pair long").distinct()
+    return docs.select("text").mapInArrow(run, "pair long, docs long")
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,28 +260,21 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(row, 1) for c in ("piece", "part")), pa.array([total.tobytes()], pa.binary())], ["piece", "part", "counts"])
 
 
-def pair_counts(docs: DataFrame, made: Callable[[], Aligner], table: Broadcast, slots: int) -> np.ndarray:
-    """In how many of ``docs`` (text) each pair of the table is linked, by slot."""
+def pair_counts(found: DataFrame, table: Broadcast, slots: int) -> np.ndarray:
+    """The sum of ``docs`` for each pair of the table, by slot, from ``found`` (pair, docs)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots + 1, np.int64)  # the last one takes pairs that are not in the table
-
-        def found(pairs: list[dict[int, int]]) -> list[list[int]]:
-            listed, bounds = _flat(pairs)
-            own = table.value.find(listed).tolist()
-            return [own[a:b] for a, b in zip(bounds, bounds[1:])]
-
-        words = PerWord(made(), found)
-        for batch in _small(batches):
-            each = [set().union(*map(words.values.__getitem__, set(own))) for own in words.read(batch)]
-            counts += np.bincount(np.fromiter(chain.from_iterable(each), np.int64) % (slots + 1), minlength=slots + 1)
-        pieces = [at for at in range(0, slots, PIECE) if counts[at : min(at + PIECE, slots)].any()]
+        counts = np.zeros(slots, np.int64)
+        for batch in batches:
+            own = table.value.find(batch.column("pair").to_numpy())
+            np.add.at(counts, own[own >= 0], batch.column("docs").to_numpy()[own >= 0])
+        pieces = [at for at in range(0, slots, PIECE) if counts[at : at + PIECE].any()]
         part = [TaskContext.get().partitionId()] * len(pieces)
-        columns = [pa.array(pieces, pa.int64()), pa.array(part, pa.int64()), pa.array([counts[at : min(at + PIECE, slots)].tobytes() for at in pieces], pa.binary())]
+        columns = [pa.array(pieces, pa.int64()), pa.array(part, pa.int64()), pa.array([counts[at : at + PIECE].tobytes() for at in pieces], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["piece", "part", "counts"])
 
     kinds = "piece long, part long, counts binary"
-    vectors, parts = docs.select("text").mapInArrow(run, kinds), docs.rdd.getNumPartitions()
+    vectors, parts = found.mapInArrow(run, kinds), found.rdd.getNumPartitions()
     while parts > 1:
         parts = -(-parts // FAN)
         grouped = vectors.groupBy("piece", F.floor(F.col("part") / FAN).alias("part")).agg(F.collect_list("counts").alias("vectors"))
@@ -251,27 +293,20 @@ def _looked_up(docs: DataFrame, made: Callable[[], Aligner], model: Broadcast, l
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, counts, best = model.value
-
-        def valued(pairs: list[dict[int, int]]) -> Iterator[tuple[int, int]]:
-            listed, bounds = _flat(pairs)
-            times, slots = np.fromiter(chain.from_iterable(x.values() for x in pairs), np.int64), table.find(listed)
-            known = slots >= 0
-            sums = [np.zeros(len(listed) + 1, np.int64) for _ in range(2)]
-            for total, values in zip(sums, (best, counts)):
-                total[1:][known] = times[known] * values[slots[known]]
-            return zip(*(np.diff(np.cumsum(total)[bounds]).tolist() for total in sums))
-
-        words = PerWord(made(), valued)
-        for batch in _small(batches):
-            texts = words.read(batch)
-            found = [np.array([words.values[word] for word in own], np.int64).reshape(-1, 2).sum(axis=0) for own in texts]
-            sums = np.array(found) + np.column_stack([batch.column(name).to_numpy() for name in ("n_best", "count_sum")])
+        for batch in _together(batches):
+            words, number, bounds = made().read(batch.column("text").to_pylist())
+            slots = table.find(words.pairs)
+            sums = []
+            for name, values in (("n_best", best), ("count_sum", counts)):
+                each = np.zeros(len(slots), np.int64)
+                each[slots >= 0] = values[slots[slots >= 0]]
+                sums.append(batch.column(name).to_numpy() + within(within(each, words.links)[number], bounds))
             if last:
-                sizes = np.array([np.array([words.own.sizes[word] for word in own], np.int64).reshape(-1, 4).sum(axis=0) for own in texts])
-                groups = pa.array([";".join(map(words.own.groups.__getitem__, own)) for own in texts], pa.string())
-                columns = [*map(pa.array, sizes.T), *map(pa.array, sums.T), groups]
+                sizes = [within(n[number], bounds) for n in (*words.n, np.diff(words.links))]
+                listed = pa.ListArray.from_arrays(bounds.astype(np.int32), words.written().take(pa.array(number)))
+                columns = [*map(pa.array, (*sizes, *sums)), pc.binary_join(listed, ";")]
             else:
-                columns = [batch.column("text"), *map(pa.array, sums.T)]
+                columns = [batch.column("text"), *map(pa.array, sums)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
     counted = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -301,13 +336,13 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, pairs: i
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     found = stored(linked_pairs(rows, made), "token-pairs")
-    parts = max(1, -(-found.count() // pairs))
+    parts = max(1, -(-found.select("pair").distinct().count() // pairs))
     out = rows.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
     for part in range(parts):
         # All pairs of a first id are in one part, so its commonest is known there.
         own = found.where(F.pmod(F.xxhash64(F.shiftright("pair", SECOND_ID)), F.lit(parts)) == part)
-        table = PairTable(own.toArrow().column("pair").to_numpy())
-        counts = pair_counts(rows, made, spark.sparkContext.broadcast(table), len(table.keys)) if len(table.keys) else np.zeros(0, np.int64)
+        table = PairTable(own.select("pair").distinct().toArrow().column("pair").to_numpy())
+        counts = pair_counts(own, spark.sparkContext.broadcast(table), len(table.keys)) if len(table.keys) else np.zeros(0, np.int64)
         ids, which = np.unique(table.keys >> SECOND_ID, return_inverse=True)
         most = np.zeros(len(ids), np.int64)
         np.maximum.at(most, which, counts)

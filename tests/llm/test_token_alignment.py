@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopmetrics.llm import token_alignment
@@ -70,15 +71,18 @@ def test_alignment_of_whole_texts(spark, pairs):
     assert found == dict(enumerate(plain([text for _, text in rows])))
 
 
-def test_words_are_forgotten_without_a_trace(monkeypatch):
-    monkeypatch.setattr(token_alignment, "CACHED_WORDS", 20)
+@pytest.mark.parametrize("together", [1, 300])
+def test_texts_are_aligned_alike_in_any_company(monkeypatch, together):
+    monkeypatch.setattr(token_alignment, "TOGETHER", together)
     with open(FILES[0], encoding="utf-8") as first, open(FILES[1], "rb") as second:
         own = token_alignment.Aligner(first.read(), second.read())
-    some = [text or "" for text in texts()[:60]]
-    whole = [row[-1] for row in plain(some)]
-    for at in range(0, len(some), 10):
-        assert [";".join(own.groups[word] for word in words) for words in own.read(some[at : at + 10])] == whole[at : at + 10]
-    assert own.age > 2
+    some = [text or "" for text in texts()]
+    found = []
+    for batch in token_alignment._together([pa.record_batch([some], ["text"])]):
+        words, number, bounds = own.read(batch.column("text").to_pylist())
+        written = words.written().to_pylist()
+        found += [";".join(written[i] for i in number[a:b]) for a, b in zip(bounds, bounds[1:])]
+    assert found == [row[-1] for row in plain(some)]
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 5000])
