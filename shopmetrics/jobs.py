@@ -247,7 +247,8 @@ def full_build(
 ) -> DataFrame:
     """Build and write all eight tables in full; one row per table with its row count.
 
-    With ``database`` the tables are registered there with their descriptions.
+    Readers find them with their descriptions in ``database``, by default one
+    named after the target folder.
     """
     from shopmetrics.plans.build import KpiBuild
     from shopmetrics.plans.workspace import fresh_dir
@@ -256,6 +257,17 @@ def full_build(
     return KpiBuild(spark, load_sources(spark, location), target, database=database).full_build()
 
 
+def rebuild_table(
+    spark: SparkSession, location: str, table_name: str = "cleansed_orders", target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Build and replace one of the eight tables; one row per partition with its rows and sales."""
+    from shopmetrics.plans.build import KpiBuild
+    from shopmetrics.plans.workspace import fresh_dir
+
+    target = fresh_dir(spark, "rebuild_table") if target is None else target
+    return KpiBuild(spark, load_sources(spark, location), target, database=database).rebuild_table(table_name)
+
+
 def table_comments(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Build the tables with their descriptions registered, and list the stored descriptions.
 

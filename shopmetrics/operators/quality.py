@@ -19,6 +19,8 @@ from shopmetrics.functions.time import as_date, local_date, recent_days
 from shopmetrics.sources.tables import EVENTS, ITEMS, ORDERS, PRODUCTS, USERS
 
 _MICROS_PER_HOUR = 3_600_000_000
+#: What a row of the daily KPI mart is about; all other columns are values.
+KPI_KEYS = ("date", "detail_user_type", "past_d30_payment_segment")
 
 
 # ------------------------------------------------------------- not null
@@ -254,3 +256,29 @@ def default_as_of(orders: DataFrame, offset_hours: int = S.JST_OFFSET_HOURS) ->
     """The latest JST date in the orders source (one scalar); today without any order."""
     row = orders.agg(F.max(local_date("created_at", offset_hours)).alias("d")).first()
     return as_date(row["d"] or dt.date.today())
+
+
+def changed_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Days on which two versions of the daily KPI mart differ.
+
+    They differ when a group is in one of them only, or a value is unequal. Nulls
+    equal each other, and so do sales within one part in a billion. Returns date,
+    rows_before, rows_after, d1_14_before and d1_14_after, with 0 for a version
+    that lacks the day.
+    """
+    values = [c for c in fresh.columns if c not in KPI_KEYS]
+    both = stored.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
+    sides = {"before": ~F.col("is_fresh"), "after": F.col("is_fresh")}
+    groups = both.groupBy(*KPI_KEYS).agg(
+        *[F.count_if(own).alias(f"rows_{side}") for side, own in sides.items()],
+        *[F.sum(F.when(own, F.col(c))).alias(f"{c}_{side}") for side, own in sides.items() for c in values],
+    )
+    sales = [F.col(f"sales_{side}") for side in sides]
+    close = F.coalesce(F.abs(sales[0] - sales[1]) <= 1e-9 * F.greatest(*map(F.abs, sales)), F.lit(False))
+    same = F.col("rows_before") == F.col("rows_after")
+    for c in values:
+        equal = F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
+        same &= (equal | close) if c == "sales" else equal
+    totals = [F.sum(f"rows_{side}").alias(f"rows_{side}") for side in sides]
+    totals += [F.coalesce(F.sum(f"d1_14_access_uu_{side}"), F.lit(0)).alias(f"d1_14_{side}") for side in sides]
+    return groups.groupBy("date").agg(F.bool_and(same).alias("same"), *totals).where("not same").drop("same")

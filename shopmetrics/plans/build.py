@@ -1,10 +1,11 @@
 """Full and incremental builds of the published tables.
 
 Full build: the four intermediates and four marts are computed from all
-source rows in dependency order and each is written as a whole-table
-replacement, so a rerun after a stopped attempt leaves exactly the tables
-of one uninterrupted run (any partial folder of the stopped attempt is
-replaced as a whole).
+source rows in dependency order and each is written to a folder of its own.
+Readers find the tables by name in the catalog, which is switched to the new
+folders when all of them are complete. A build that is stopped leaves the old
+tables as they were, and a rerun starts afresh. Folders that no name leads to
+any more are not removed.
 
 Between the stages the written tables are read back, which cuts lineage: a
 lost executor costs a recomputation from the last written table, never from
@@ -21,6 +22,8 @@ overwrite.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+import zlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +35,7 @@ from shopmetrics.operators import lifecycle, marts, orders, quality, spend
 from shopmetrics.plans import catalog as C
 from shopmetrics.plans import sinks
 from shopmetrics.plans.catalog import TableSpec
+from shopmetrics.plans.pipeline import KpiPipeline
 from shopmetrics.settings import DEFAULT, KpiSettings
 from shopmetrics.sources.tables import EVENTS, ITEMS, ORDERS, PRODUCTS, USERS
 
@@ -54,12 +58,21 @@ class KpiBuild:
         self.sources = dict(sources)
         self.target = target.rstrip("/")
         self.settings = settings
-        self.database = database
+        self.database = database or default_database(self.target)
         self._facts: DataFrame | None = None
+        self._unpublished: dict[str, str] = {}  # folders of complete tables that readers don't see yet
 
     # ------------------------------------------------------------ helpers
+    def table(self, spec: TableSpec) -> str:
+        """The name under which readers find a table in the catalog."""
+        return f"`{self.database}`.`{spec.name}`"
+
     def path(self, spec: TableSpec) -> str:
-        return sinks.table_path(self.target, spec.name)
+        """The folder that this build wrote last for a table, or else the published one."""
+        folder = self._unpublished.get(spec.name) or sinks.published_folder(self.spark, self.table(spec))
+        if folder is None:
+            raise ValueError(f"{self.table(spec)} has not been built")
+        return folder
 
     def read(self, spec: TableSpec) -> DataFrame:
         return sinks.read_table(self.spark, self.path(spec), spec.columns)
@@ -70,22 +83,31 @@ class KpiBuild:
         return df
 
     def write(self, spec: TableSpec, df: DataFrame) -> None:
-        sinks.write_table(
-            self._prepared(spec, df.select(*spec.columns)),
-            self.path(spec),
-            spec.partition_by,
-            spec.cluster_by,
-            spec.comments,
-        )
-        if self.database:
-            sinks.register_table(
-                self.spark, self.database, spec.name, self.path(spec), spec.description, spec.partition_by, spec.comments
-            )
+        """Write a whole table to a new folder, for ``publish``."""
+        folder = f"{sinks.table_path(self.target, spec.name)}/{uuid.uuid4().hex}"
+        sinks.write_table(self._prepared(spec, df.select(*spec.columns)), folder, spec.partition_by, spec.cluster_by, spec.comments)
+        self._unpublished[spec.name] = folder
+
+    def publish(self) -> None:
+        """Show readers all tables written since the last time."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.target}/_database'")
+        for name, folder in self._unpublished.items():
+            spec = C.BY_NAME[name]
+            sinks.publish(self.spark, self.table(spec), folder, spec.columns, spec.description, spec.comments)
+        self._unpublished = {}
 
     def replace_partitions(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        """Write the recent slice of a mart; returns its rows per replaced partition."""
+        """Write a slice of a table; returns its rows per replaced partition.
+
+        A table that does not exist yet is written as a whole.
+        """
         slice_ = df.select(*spec.columns).checkpoint()
-        sinks.overwrite_partitions(slice_, self.path(spec), spec.partition_by, spec.cluster_by, spec.comments)
+        if self.is_written(spec):
+            rows = self._prepared(spec, slice_)
+            sinks.overwrite_partitions(rows, self.path(spec), spec.partition_by, spec.cluster_by, spec.comments)
+        else:
+            self.write(spec, slice_)
+            self.publish()
         counts = sinks.partition_counts(slice_, spec.partition_by)
         return counts.select(F.lit(spec.name).alias("table_name"), "partition_start", "row_count")
 
@@ -97,8 +119,7 @@ class KpiBuild:
         return (rows if since is None else rows.where(F.col(spec.partition_by) >= F.lit(since))).select(*spec.columns)
 
     def is_written(self, spec: TableSpec) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(spec))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+        return sinks.published_folder(self.spark, self.table(spec)) is not None
 
     def facts(self) -> DataFrame:
         """The per-user window pass over activity and written lines, checkpointed once."""
@@ -107,14 +128,16 @@ class KpiBuild:
             self._facts = lifecycle.user_day_facts(s[ORDERS], s[EVENTS], self.lines(), self.settings).checkpoint()
         return self._facts
 
-    def build_intermediates(self) -> None:
+    def build_intermediates(self, publish: bool = True) -> None:
         s = self.sources
-        self._facts = None
+        self._facts, self._unpublished = None, {}
         self.write(C.CLEANSED_ORDERS, orders.cleansed_orders(s[ORDERS], s[ITEMS], s[PRODUCTS], self.settings))
         facts = self.facts()
         self.write(C.DAILY_USER_TYPES, lifecycle.daily_user_types_from_facts(facts, self.settings))
         self.write(C.MONTHLY_USER_TYPES, lifecycle.monthly_user_types(self.read(C.DAILY_USER_TYPES)))
         self.write(C.DAILY_USER_SALES, spend.daily_user_sales_from_facts(facts, s[USERS], self.settings))
+        if publish:
+            self.publish()
 
     # ------------------------------------------------------------- marts
     def mart(self, name: str, since: dt.date | None = None) -> DataFrame:
@@ -146,6 +169,7 @@ class KpiBuild:
     def build_marts(self, names: Iterable[str] = DAILY_MARTS + MONTHLY_MARTS) -> None:
         for name in names:
             self.write(C.BY_NAME[name], self.mart(name))
+        self.publish()
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """One row per written table with the number of rows read back."""
@@ -160,13 +184,63 @@ class KpiBuild:
             out = out.unionByName(p)
         return out
 
+    def partitions(self, spec: TableSpec) -> DataFrame:
+        """partition_start, row_count and sales of each stored partition of a table."""
+        sales = next((F.sum(c) for c in ("sales_jpy", "sales") if c in spec.columns), F.lit(None).cast("double"))
+        rows = sinks.read_table(self.spark, self.path(spec)).groupBy(F.col(spec.partition_by).alias("partition_start"))
+        return rows.agg(F.count(F.lit(1)).alias("row_count"), sales.alias("sales"))
+
     # ------------------------------------------------------------ entries
     def full_build(self) -> DataFrame:
-        """Build all eight tables in full; one row per table with its row count."""
-        self.build_intermediates()
+        """Build all eight tables in full; one row per table with its row count.
+
+        Readers keep the old tables until all eight new ones are complete.
+        """
+        self.build_intermediates(publish=False)
         self.build_marts()
         return self.row_counts([t.name for t in C.ALL_TABLES])
 
+    def rebuild_table(self, name: str) -> DataFrame:
+        """Build one of the eight tables from all source rows and replace it as a whole.
+
+        The others stay as they are. Returns the partitions of the new table.
+        """
+        spec = C.BY_NAME[name]
+        self._unpublished = {}
+        self.write(spec, KpiPipeline(self.sources, self.settings).table(name))
+        self.publish()
+        return self.partitions(spec)
+
+    def refresh_daily_user_sales(self, as_of: dt.date | str, lookback: int = S.DAILY_LOOKBACK_DAYS) -> DataFrame:
+        """Replace the days from ``as_of - lookback`` on in the spend of each user and day.
+
+        The spend before counts every earlier day, also those that the stored
+        table lacks. Returns one row per replaced day.
+        """
+        rows = KpiPipeline(self.sources, self.settings).daily_user_sales
+        if self.is_written(C.DAILY_USER_SALES):
+            rows = rows.where(F.col("date") >= F.lit(as_date(as_of) - dt.timedelta(days=lookback)))
+        return self.replace_partitions(C.DAILY_USER_SALES, rows)
+
+    def repair_daily_kpis(self) -> DataFrame:
+        """Find the days of the daily KPI mart that differ from a full build, and replace only those.
+
+        A refresh leaves days behind its lookback as they are, so an outage leaves
+        gaps, and retention counts miss later visits. Returns date, rows_before,
+        rows_after, d1_14_before and d1_14_after of each replaced day; running
+        again replaces nothing.
+        """
+        spec = C.DAILY_KPIS
+        fresh = KpiPipeline(self.sources, self.settings).daily_kpis.checkpoint()
+        changed = quality.changed_days(self.read(spec), fresh).checkpoint()
+        if changed.where("rows_after = 0").isEmpty():
+            rows = fresh.join(changed.select("date"), "date", "left_semi").select(*spec.columns)
+            sinks.overwrite_partitions(rows, self.path(spec), spec.partition_by, spec.cluster_by, spec.comments)
+        else:  # a partition write cannot empty a day
+            self.write(spec, fresh)
+            self.publish()
+        return changed
+
     def refresh(
         self,
         as_of: dt.date | str,
@@ -218,9 +292,13 @@ class KpiBuild:
         return replaced
 
 
+def default_database(target: str) -> str:
+    """The catalog database of the tables under a folder, if none is named."""
+    return f"kpi_{zlib.crc32(target.rstrip('/').encode()):08x}"
+
+
 def read_mart(spark: SparkSession, target: str, name: str) -> DataFrame:
-    spec = C.BY_NAME[name]
-    return sinks.read_table(spark, sinks.table_path(target, name), spec.columns)
+    return spark.table(f"{default_database(target)}.{name}")
 
 
 def cut_sources(

@@ -107,6 +107,10 @@ class KpiPipeline:
     def brand_buyer_counts(self) -> DataFrame:
         return marts.brand_buyer_counts(self.cleansed_orders, self.settings)
 
+    def table(self, name: str) -> DataFrame:
+        """One of the eight published tables by its name."""
+        return self.monthly_country_kpis() if name == "monthly_country_kpis" else getattr(self, name)
+
     # ------------------------------------------------------------ reports
     def daily_active_users(self) -> DataFrame:
         return reports.daily_active_users(self.daily_user_types)

@@ -8,9 +8,10 @@ lookups. Other tables are dealt out by the partition column only. Both use as
 many tasks as the session has shuffle partitions: a table of few rows still has
 a folder for each day, and opening those files one by one is what takes long.
 
-Whole tables are replaced with Spark's overwrite mode; incremental refreshes
-use dynamic partition overwrite, which replaces only the partitions present
-in the new result and leaves every other partition as it was.
+Whole tables are written to a new folder, and the catalog is switched to it when
+it is complete. Incremental refreshes use dynamic partition overwrite, which
+replaces only the partitions present in the new result and leaves every other
+partition as it was.
 """
 
 from __future__ import annotations
@@ -97,32 +98,29 @@ def partition_counts(df: DataFrame, partition_by: str) -> DataFrame:
     return df.groupBy(F.col(partition_by).alias("partition_start")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def register_table(
-    spark: SparkSession,
-    database: str,
-    name: str,
-    path: str,
-    description: str | None,
-    partition_by: str,
-    comments: Mapping[str, str],
+def published_folder(spark: SparkSession, table: str) -> str | None:
+    """The folder whose rows readers find under a catalog name, or none."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return spark.sql(f"SHOW TBLPROPERTIES {table} ('folder')").first()["value"]
+
+
+def publish(
+    spark: SparkSession, table: str, path: str, columns: Sequence[str], description: str | None, comments: Mapping[str, str]
 ) -> None:
-    """Register a written folder as an external table with all its descriptions.
+    """Let readers find the folder ``path`` under a catalog name from now on.
 
-    The columns are declared with theirs, because Parquet files keep no
-    metadata of the partition column.
+    The name is a view, which Spark replaces in one step: readers see the rows
+    of the folder before or those of the new one. It holds the descriptions of
+    the table and of all its columns, the partition column among them.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    qualified = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+
     def comment(text: str | None) -> str:
         return f" COMMENT {json.dumps(text, ensure_ascii=False)}" if text else ""
 
-    columns = ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}{comment(comments.get(f.name))}"
-        for f in spark.read.parquet(path).schema.fields
-    )
+    listed = ", ".join(f"`{c}`{comment(comments.get(c))}" for c in columns)
+    selected = ", ".join(f"`{c}`" for c in columns)
     spark.sql(
-        f"CREATE TABLE {qualified} ({columns}) USING parquet "
-        f"PARTITIONED BY (`{partition_by}`) LOCATION '{path}'{comment(description)}"
+        f"CREATE OR REPLACE VIEW {table} ({listed}){comment(description)} "
+        f"TBLPROPERTIES ('folder' = {json.dumps(path)}) AS SELECT {selected} FROM parquet.`{path}`"
     )
-    spark.sql(f"MSCK REPAIR TABLE {qualified}")
