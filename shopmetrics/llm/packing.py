@@ -9,8 +9,10 @@ neighbours share sequences and only the very last one needs padding.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,19 @@ TIE_BITS = 20
 SEQUENCE = 2048
 #: Words whose token ids a task remembers before it forgets those not used lately.
 CACHED_WORDS = 300_000
+#: Stands for the end of a word, where plain words are joined.
+CLOSE = "\x00"
+#: Settings of tokenizers whose tokens lie within words.
+BY_WORD = {
+    "normalizer": {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
 
 
 def hilbert_key(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -71,7 +86,8 @@ class WordTokenizer:
     Made for byte-level tokenizers that lower-case a text, drop its white space
     and part letters from other signs: no token then reaches over two words. A
     word of Latin letters goes straight to the tokenizer's merge rules, without
-    or with a full stop or comma after it; all others take the whole way.
+    or with a full stop or comma after it; all others take the whole way. So do
+    whole texts, if the tokenizer is of another kind.
     """
 
     def __init__(self, definition: str, cached: int = CACHED_WORDS):
@@ -80,8 +96,23 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.model, self.letters = self.tokenizer.model, byte_letters()
         self.cached, self.known, self.older = cached, {}, {}
+        settings = json.loads(definition)
+        self.by_word = (settings["normalizer"], settings["pre_tokenizer"]) == (BY_WORD["normalizer"], BY_WORD["pre_tokenizer"])
+        if self.by_word:
+            self._read_merges()
+
+    def _read_merges(self) -> None:
+        """The merge rules for plain words, with a byte of its own for the mark of a word's end."""
+        from tiktoken import Encoding
+
+        byte = {letter: number for number, letter in byte_letters().items()}
+        ranks, self.closes = {}, np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for entry, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            letters = entry.removesuffix("</w>")
+            self.closes[number] = letters != entry
+            ranks[bytes(byte.get(c, ord(c) & 255) for c in letters) + CLOSE.encode() * (letters != entry)] = number
+        self.merges = Encoding("words", pat_str=f"[^{CLOSE}]+{CLOSE}", mergeable_ranks=ranks, special_tokens={})
 
     def _packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.kind).tobytes()
@@ -90,22 +121,24 @@ class WordTokenizer:
         """Add the ids of ``words`` to the known ones."""
         if len(self.known) > self.cached:
             self.known, self.older = {}, self.known
-        rest = []
+        rest, plain, spelled, parts = [], [], [], []
         for word in words - self.known.keys():
-            if (ids := self.older.get(word)) is None:
-                end = word[-1:] if word[-1:] in (".", ",") else ""
-                plain = word.removesuffix(end).lower()
-                if not plain.isalpha() or max(plain) > "\xff" or max(word) > "\xff":
-                    rest.append(word)
-                    continue
-                ids = self.known.get(plain) or self.older.get(plain)
-                if ids is None:
-                    spelled = plain if plain.isascii() else plain.encode().decode("latin-1").translate(self.letters)
-                    ids = self._packed([token.id for token in self.model.tokenize(spelled)])
-                if end:
-                    self.known[plain] = ids
-                    ids += self._packed([token.id for token in self.model.tokenize(end)])
-            self.known[word] = ids
+            if (ids := self.older.get(word)) is not None:
+                self.known[word] = ids
+                continue
+            end = word[-1:] if word[-1:] in (".", ",") else ""
+            letters = word.removesuffix(end).lower()
+            if not letters.isalpha() or max(letters) > "\xff" or max(word) > "\xff":
+                rest.append(word)
+                continue
+            plain.append(word)
+            spelled.append(f"{letters}{CLOSE}{end}{CLOSE}" if end else f"{letters}{CLOSE}")
+            parts.append(2 if end else 1)
+        if plain:
+            ids = np.array(self.merges.encode_ordinary("".join(spelled)), self.kind)
+            ends = (np.flatnonzero(self.closes[ids])[np.cumsum(parts) - 1] + 1) * self.kind.itemsize
+            data, bounds = ids.tobytes(), [0, *ends.tolist()]
+            self.known.update(zip(plain, (data[a:b] for a, b in zip(bounds, bounds[1:]))))
         for at in range(0, len(rest), 10_000):
             part = rest[at : at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
@@ -113,11 +146,19 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, in little-endian numbers of ``kind``."""
+        if not self.by_word:
+            return [self._packed(found.ids) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         words = [text.replace("\n", " ").split(" ") for text in texts]
         self._learn(set().union(*words))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of a worker process, which keeps it and its words from task to task."""
+    return WordTokenizer(definition)
+
+
 def curve_cells(ids: list[np.ndarray], projection: np.ndarray) -> np.ndarray:
     """Grid cell of each document: its distinct token ids, projected and scaled to unit length."""
     cells = np.zeros((len(ids), DIMENSIONS))
@@ -134,7 +175,7 @@ def tokenized(docs: DataFrame, tokenizer: Broadcast, end_id: int) -> DataFrame:
     """doc_id, tokens, ids (binary) and curve (sort key) of each row of (doc_id, text, tie)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer.value)
+        words = word_tokenizer(tokenizer.value)
         end = np.array([end_id], words.kind).tobytes()
         projection = np.random.default_rng(7).standard_normal((4096, DIMENSIONS))
         for whole in batches:
