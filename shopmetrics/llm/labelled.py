@@ -11,13 +11,19 @@ def remainder(parts: int, doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % parts
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> list[tuple[str, int]]:
-    """Whole texts and labels (0 or 1) of up to ``per_class`` rows of each class.
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """labelled_id, whole text and label (0 or 1) of up to ``per_class`` documents of each class.
 
-    Rows are chosen by a hash of their id, so reruns draw the same ones.
+    They are chosen by a hash of their id, so reruns draw the same ones. An id
+    that occurs again stands for the first of its texts in order.
     """
     rows = labels.select(F.col("doc_id").cast("long").alias("labelled_id"), F.col(label).cast("int").alias("label")).dropna()
     chosen = [rows.where(F.col("label") == kind).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(per_class) for kind in (0, 1)]
     sample = docs.join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id").cast("long") == F.col("labelled_id"))
-    found = sample.select("labelled_id", F.coalesce("text", F.lit("")).alias("text"), "label").collect()
+    return sample.groupBy("labelled_id", "label").agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> list[tuple[str, int]]:
+    """The texts and labels of ``labelled_rows``, for a model that is trained in one place."""
+    found = labelled_rows(docs, labels, label, per_class).collect()
     return [(row.text, row.label) for row in sorted(found, key=lambda r: (r.labelled_id, r.text))]

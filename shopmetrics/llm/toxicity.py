@@ -14,17 +14,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.labelled import labelled_sample, remainder
-from shopmetrics.llm.tables import read
+from shopmetrics.llm.labelled import labelled_rows, remainder
+from shopmetrics.llm.tables import read, stored
 
 #: Letters that a sign may stand for.
 STANDS_FOR = {
@@ -205,29 +205,47 @@ def marks(words: set[str], lengths: tuple[int, ...] = BEGINNINGS) -> set[str]:
     return out
 
 
-def learn_lexicon(sample: list[tuple[str, int]], restorer: Restorer, least: int = 3, lift: float = 4.0, rounds: int = 400) -> tuple[dict[str, float], float]:
+def marked_texts(sample: DataFrame, prices: Broadcast) -> DataFrame:
+    """number, label and marks of each text of ``sample`` (text, label)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        restorer = Restorer(prices.value)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own = pa.array([list(marks(restorer.words(batch.column("text")[row].as_py())))], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(row, 1) for c in ("number", "label")), own], ["number", "label", "marks"])
+
+    numbered = sample.select(F.monotonically_increasing_id().alias("number"), F.col("label").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return stored(numbered.mapInArrow(run, "number long, label long, marks array<string>"), "toxicity-marks")
+
+
+def learn_lexicon(sample: DataFrame, prices: Broadcast, least: int = 3, lift: float = 4.0, rounds: int = 400) -> tuple[dict[str, float], float]:
     """Weights of lexicon entries, and the log-odds of a text without any.
 
     Entries occur in ``least`` toxic texts or more, and ``lift`` times as often
-    as in clean ones. Weights are never negative, so a long text is not cleared
-    by its many plain words. A penalty on their sum favours entries that explain
-    many texts over words that merely occur in copies of a few.
+    as in clean ones; only they come back from the cluster. Weights are never
+    negative, so a long text is not cleared by its many plain words. A penalty on
+    their sum favours entries that explain many texts over words that merely occur
+    in copies of a few.
     """
-    toxic = [marks(restorer.words(text)) for text, label in sample if label]
-    counted = Counter(mark for own in toxic for mark in own)
-    entries = {mark for mark, n in counted.items() if n >= least}
-    clean = [marks(restorer.words(text)) & entries for text, label in sample if not label]
-    against = Counter(mark for own in clean for mark in own)
-    ratio = lift * max(1, len(toxic)) / max(1, len(clean))
-    number = {mark: i for i, mark in enumerate(sorted(m for m in entries if counted[m] >= ratio * (against[m] + 0.5)))}
-
-    texts = [[number[m] for m in own if m in number] for own in toxic + clean]
-    text = np.repeat(np.arange(len(texts)), [len(own) for own in texts])
-    entry = np.array([i for own in texts for i in own], np.int64)
-    label = np.arange(len(texts)) < len(toxic)
+    texts = marked_texts(sample, prices)
+    toxic, clean = (texts.where(F.col("label") == kind).count() for kind in (1, 0))
+    held = texts.select("number", "label", F.explode("marks").alias("mark"))
+    against = lift * max(1, toxic) / max(1, clean)
+    entries = held.groupBy("mark").agg(F.sum("label").alias("n"), F.count_if(F.col("label") == 0).alias("clean"))
+    entries = entries.where((F.col("n") >= least) & (F.col("n") >= against * (F.col("clean") + 0.5))).select("mark")
+    found = held.join(entries, "mark").orderBy("number", "mark").toArrow()
+
+    terms = found.column("mark").combine_chunks().dictionary_encode()
+    number = {mark: i for i, mark in enumerate(terms.dictionary.to_pylist())}
+    entry = terms.indices.to_numpy().astype(np.int64)
+    known, first, text = np.unique(found.column("number").to_numpy(), return_index=True, return_inverse=True)
+    label = np.zeros(toxic + clean, bool)  # texts without entries come last
+    label[: len(known)] = found.column("label").to_numpy()[first]
+    label[len(known) : len(known) + toxic - int(label.sum())] = True
     weights, base, moved = np.zeros(len(number)), -3.0, np.full(len(number), 1e-6)
-    for _ in range(rounds if len(texts) else 0):
-        odds = base + np.bincount(text, weights[entry], len(texts))
+    for _ in range(rounds if len(label) else 0):
+        odds = base + np.bincount(text, weights[entry], len(label))
         error = label - 1 / (1 + np.exp(-odds))
         slope = np.bincount(entry, error[text], len(number)) - 0.5
         moved += slope**2
@@ -236,22 +254,22 @@ def learn_lexicon(sample: list[tuple[str, int]], restorer: Restorer, least: int
     return {mark: float(weights[i]) for mark, i in number.items() if weights[i] > 0.01}, float(base)
 
 
-def toxicity_scores(docs: DataFrame, sample: list[tuple[str, int]]) -> DataFrame:
+def toxicity_scores(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """doc_id and score (0 to 1) of each row of ``docs`` (doc_id, text).
 
     The character model counts all of ``docs``; the lexicon learns from
-    ``sample``, pairs of a text and 1 for toxic. Null and empty texts get the
+    ``sample`` (text, label), with 1 for toxic. Null and empty texts get the
     score of a text without lexicon entries. Rows that repeat or lack an id are
     scored like any other; other columns are ignored; an empty table gives no
     rows.
     """
-    prices = character_model(docs)
-    lexicon, base = learn_lexicon(sample, Restorer(prices))
-    model = docs.sparkSession.sparkContext.broadcast((prices, lexicon, base))
+    context = docs.sparkSession.sparkContext
+    prices = context.broadcast(character_model(docs))
+    model = context.broadcast(learn_lexicon(sample, prices))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prices, lexicon, base = model.value
-        restorer = Restorer(prices)
+        lexicon, base = model.value
+        restorer = Restorer(prices.value)
         lengths = tuple({len(m) - 1 for m in lexicon if m.endswith("*")})
         for batch in batches:
             scores = []
@@ -267,5 +285,5 @@ def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
     """Toxicity of every document, by a lexicon that never saw the held-out quarter."""
     docs = read(spark, location, "documents")
     known = read(spark, location, "labels").where(remainder(4) != 2)
-    scores = toxicity_scores(docs, labelled_sample(docs, known, "toxic", PER_CLASS))
+    scores = toxicity_scores(docs, labelled_rows(docs, known, "toxic", PER_CLASS))
     return scores.select("doc_id", (remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

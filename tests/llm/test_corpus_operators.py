@@ -44,6 +44,12 @@ def known(docs):
 
 
 SAMPLE = [("you idiot person", 1), ("what an idiot", 1), ("idiot again here", 1), ("idiot and more", 1), ("a fine day", 0), ("nothing bad here", 0)]
+
+
+def toxic_sample(spark, *_):
+    return spark.createDataFrame(SAMPLE, "text string, label int")
+
+
 OPERATORS = {
     "exact": exact_dedup.exact_groups,
     "near": near_dedup.near_groups,
@@ -53,7 +59,7 @@ OPERATORS = {
     "winnowing": winnowing.edit_survival,
     "licences": licences.licence_notices,
     "quality": lambda d: quality.quality_scores(d, SAMPLE),
-    "toxicity": lambda d: toxicity.toxicity_scores(d, SAMPLE),
+    "toxicity": lambda d: toxicity.toxicity_scores(d, toxic_sample(d.sparkSession)),
 }
 
 
@@ -162,7 +168,7 @@ def unclear_ids(spark):
 
 def test_stages_judge_each_row_by_its_own_text(spark, unclear_ids, monkeypatch):
     monkeypatch.setattr(stages, "read", lambda *_: None)
-    monkeypatch.setattr(stages, "labelled_sample", lambda *_: SAMPLE)
+    monkeypatch.setattr(stages, "labelled_rows", lambda *_: toxic_sample(spark))
     rows = [(r.doc_id, r.text) for r in unclear_ids.collect()]
     clean = stages.drop_toxic(spark, unclear_ids, "").collect()
     assert sorted(r.text for r in clean) == sorted(text for _, text in rows if "idiot" not in text)
@@ -172,6 +178,33 @@ def test_stages_judge_each_row_by_its_own_text(spark, unclear_ids, monkeypatch):
     assert len(near) == 5 and [r.doc_id for r in near if "word1" in r.text] == [8]
 
 
+def test_stages_do_not_depend_on_how_files_are_cut(spark, monkeypatch):
+    """The number of splits changes at every write within a stage, as it does when executors come and go."""
+    rows = [(i % 500, f"text {i % 700} of some {i % 700 * 31} words", "s", i) for i in range(2000)]
+    docs = tables.stored(spark.createDataFrame(rows, "doc_id long, text string, source string, row int").repartition(16), "many-files")
+    write, before = tables.stored, spark.conf.get("spark.sql.files.maxPartitionBytes")
+    sizes = ["1k", "100m"] * 50
+
+    def changed(df, label):
+        out = write(df, label)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", sizes.pop())
+        spark.conf.set("spark.sql.files.minPartitionNum", 1 if len(sizes) % 2 else 40)
+        return out
+
+    for module in (exact_dedup, near_dedup, mixing):
+        monkeypatch.setattr(module, "stored", changed)
+    try:
+        once = stages.drop_exact_copies(spark, docs, "").collect()
+        near = stages.drop_near_copies(spark, docs, "").collect()
+        mixed = stages.mix_sources(spark, docs, "").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(r.text for r in once) == sorted({text for _, text, *_ in rows})
+    assert sorted(r.text for r in near) == sorted({text for _, text, *_ in rows})
+    assert {r.row for r in mixed} <= set(range(2000)) and abs(sum(len(r.text.split()) for r in mixed) - 1.5 * 2000 * 6) <= 200
+
+
 def test_mixing_stage_reads_each_row_twice_at_most(spark, unclear_ids):
     mixed = [r.text for r in stages.mix_sources(spark, unclear_ids, "").collect()]
     rows = [r.text for r in unclear_ids.collect()]
