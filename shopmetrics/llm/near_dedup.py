@@ -6,12 +6,14 @@ bytes, corrected for chance, estimates the similarity and sorts out unlike
 documents; full shingle sets then confirm what is left.
 
 Documents with equal sets count once. Buckets and groups are searched for
-connected documents rather than for all pairs, and large ones are dealt out in
-blocks, so neither memory nor output grows with the square of a group.
+connected documents rather than for all pairs. A large one is cut into parts that
+are searched by themselves, beside a few documents that all parts share; only what
+stays apart from the bulk of its group then meets every part.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator
 
@@ -30,6 +32,8 @@ BANDS, ROWS = 38, 5
 HASHES = BANDS * ROWS
 #: Documents of a group that one task compares with each other.
 SIGNATURE_BLOCK, SET_BLOCK = 2000, 250
+#: Documents of a large group that each of its parts is compared with.
+LEADS = 8
 #: Standard errors that an estimate may fall short of the threshold.
 DOUBT = 5.0
 
@@ -55,7 +59,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, set_hash, signature and bands of each row of (doc_id, text)."""
+    """doc_id, n_shingles, set_hash (a digest of the whole set), signature and bands of each row of (doc_id, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,14 +67,14 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             for own in shingle_sets(batch.column("body"), words):
                 signature = low_bytes(own)
                 sizes.append(len(own))
-                sets.append(int(np.bitwise_xor.reduce(mixed(own)).astype(np.int64)))
+                sets.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 signatures.append(signature.tobytes())
                 bands.append(band_keys(signature))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(sizes, pa.int64()),
-                    pa.array(sets, pa.int64()),
+                    pa.array(sets, pa.binary()),
                     pa.array(signatures, pa.binary()),
                     pa.ListArray.from_arrays(np.arange(0, len(bands) * BANDS + 1, BANDS, dtype=np.int32), np.concatenate([np.zeros(0, np.int64), *bands])),
                 ],
@@ -78,7 +82,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             )
 
     return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("body")).mapInArrow(
-        run, "doc_id long, n_shingles long, set_hash long, signature binary, bands array<long>"
+        run, "doc_id long, n_shingles long, set_hash binary, signature binary, bands array<long>"
     )
 
 
@@ -100,25 +104,14 @@ def linked(count: int, like: Callable[[int, np.ndarray], np.ndarray]) -> list[li
     return out
 
 
-def dealt(members: DataFrame, most: int) -> DataFrame:
-    """One row per block of each group of ``members`` (group, size, doc_id, payload).
+def _links(members: DataFrame, likeness: Callable[[pa.Array], Callable]) -> DataFrame:
+    """a, b: each document linked within a block, by ``likeness``, and the first it is connected to.
 
-    Groups of up to ``most`` are one block. Larger ones are cut into parts of
-    that size, and each two parts meet in a block.
+    ``members`` (group, doc_id, blocks, payload) are compared in each of their blocks.
     """
-    return (
-        members.withColumn("parts", F.ceil(F.col("size") / most))
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-        .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
-        .groupBy("group", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-        .agg(F.collect_list(F.struct("doc_id", "payload")).alias("rows"))
-        .where(F.size("rows") > 1)
-        .select(F.col("rows.doc_id").alias("ids"), F.col("rows.payload").alias("payloads"))
-    )
-
-
-def _links(blocks: DataFrame, likeness: Callable[[pa.Array], tuple[int, Callable]]) -> DataFrame:
-    """a, b: each document linked within a block, by ``likeness``, and its group's first."""
+    rows = members.select("group", F.explode("blocks").alias("block"), F.struct("doc_id", "payload").alias("row"))
+    blocks = rows.groupBy("group", "block").agg(F.collect_list("row").alias("rows")).where(F.size("rows") > 1)
+    blocks = blocks.select(F.col("rows.doc_id").alias("ids"), F.col("rows.payload").alias("payloads"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,6 +126,37 @@ def _links(blocks: DataFrame, likeness: Callable[[pa.Array], tuple[int, Callable
     return blocks.mapInArrow(run, "a long, b long")
 
 
+def connected(groups: DataFrame, most: int, payloads: Callable[[DataFrame], DataFrame], likeness: Callable) -> DataFrame:
+    """node and component of all documents that links within ``groups`` connect.
+
+    ``groups`` has group, size and doc_id; ``payloads`` adds to such rows what
+    ``likeness`` compares. Groups of more than ``most`` are cut into parts of that
+    size. A part is searched together with the group's leads, which as a rule
+    connects almost all of the group. Any link that is still missing has an end
+    outside the group's largest component, so only those documents go to all parts.
+    """
+    groups = groups.withColumn("parts", F.ceil(F.col("size") / most))
+    home, every = F.pmod(F.xxhash64("doc_id"), "parts"), F.expr("sequence(0L, parts - 1)")
+    large = groups.where("parts > 1")
+    leads = large.groupBy("group", "parts", F.pmod(F.xxhash64(F.lit("lead"), "doc_id"), F.lit(LEADS))).agg(F.min("doc_id").alias("doc_id"))
+    placed = groups.select("group", "doc_id", F.array(home).alias("blocks")).union(leads.select("group", "doc_id", every))
+    found = stored(connected_components(_links(payloads(placed), likeness)), "near-parts")
+
+    sides = large.join(found, F.col("doc_id") == F.col("node"), "left").select("group", "parts", "doc_id", F.coalesce("component", "doc_id").alias("side"))
+    sides = stored(sides, "near-sides")
+    bulk = sides.groupBy("group", "side").agg(F.count("*").alias("n")).groupBy("group").agg(F.max(F.struct("n", "side")).alias("bulk"))
+    apart = stored(sides.join(bulk, "group").where("side <> bulk.side").select("group", "parts", "doc_id"), "near-apart")
+    if apart.isEmpty():
+        return found
+    # Those apart are cut into shares too; each share meets each part in one block.
+    shares = apart.groupBy("group").agg(F.ceil(F.count("*") / most).alias("shares"))
+    share = F.pmod(F.xxhash64(F.lit("share"), "doc_id"), "shares")
+    at_home = large.join(shares, "group").select("group", "doc_id", F.sequence(home * F.col("shares"), (home + 1) * F.col("shares") - 1).alias("blocks"))
+    guests = apart.join(shares, "group").withColumn("share", share).select("group", "doc_id", F.expr("transform(sequence(0L, parts - 1), part -> part * shares + share)"))
+    late = _links(payloads(at_home.union(guests)), likeness)
+    return connected_components(late.union(found.select("node", "component")))
+
+
 def by_signature(least: float) -> Callable:
     """Likeness by the share of equal bytes, less those equal by chance (1 in 256)."""
 
@@ -172,7 +196,7 @@ def by_set(percent: int) -> Callable:
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """group, size, doc_id and payload (its shingles) of (group, size, doc_id, body)."""
+    """group, doc_id, blocks and payload (its shingles) of (group, doc_id, blocks, body)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -181,9 +205,9 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
                 sets = [own.astype(np.int64) for own in shingle_sets(batch.column("body"), words)]
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *sets]))
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("group", "size", "doc_id")), lists], ["group", "size", "doc_id", "payload"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("group", "doc_id", "blocks")), lists], ["group", "doc_id", "blocks", "payload"])
 
-    return docs.mapInArrow(run, "group long, size long, doc_id long, payload array<long>")
+    return docs.mapInArrow(run, "group long, doc_id long, blocks array<long>, payload array<long>")
 
 
 def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -201,7 +225,9 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     sketched = stored(sketches(docs, words), "near-sketches")
     filled = sketched.where("n_shingles > 0 and doc_id is not null")
     same = stored(filled.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first_id")), "near-sets")
-    first = filled.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # An id with several texts takes part with one of them, the same in each run.
+    chosen = same.groupBy(F.col("first_id").alias("doc_id")).agg(F.min(F.struct("n_shingles", "set_hash")).alias("set")).select("doc_id", "set.*")
+    first = filled.join(chosen, ["doc_id", "n_shingles", "set_hash"], "left_semi").dropDuplicates(["doc_id"])
 
     # Buckets with the same members are searched once.
     entries = first.select(F.explode("bands").alias("group"), "doc_id")
@@ -209,16 +235,16 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     buckets = stored(buckets.groupBy("size", "members").agg(F.min("group").alias("group")).drop("members"), "near-buckets")
     # Only documents that meet others take their signature along. The merge join
     # lets Spark split a bucket that holds much of the corpus.
-    meeting = entries.join(buckets.hint("merge"), "group").join(first.select("doc_id", F.col("signature").alias("payload")), "doc_id")
+    meeting = stored(entries.join(buckets.hint("merge"), "group").select("group", "size", "doc_id"), "near-meeting")
+    signatures = first.select("doc_id", F.col("signature").alias("payload"))
     share = percent / 100
     least = share - DOUBT * math.sqrt(share * (1 - share) / HASHES)
-    likely = connected_components(_links(dealt(meeting, SIGNATURE_BLOCK), by_signature(least)))
+    likely = stored(connected(meeting, SIGNATURE_BLOCK, lambda rows: rows.join(signatures, "doc_id"), by_signature(least)), "near-likely")
 
-    likely = stored(likely, "near-likely")
     sizes = likely.groupBy("component").agg(F.count("*").alias("size"))
     groups = stored(likely.join(sizes, "component").select(F.col("component").alias("group"), "size", F.col("node").alias("doc_id")), "near-groups")
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("body")).join(groups, "doc_id").select("group", "size", "doc_id", "body")
-    sure = connected_components(_links(dealt(_sets(texts, words), SET_BLOCK), by_set(percent)))
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("body"))
+    sure = connected(groups, SET_BLOCK, lambda rows: _sets(rows.join(texts, "doc_id").select("group", "doc_id", "blocks", "body"), words), by_set(percent))
 
     return (
         sketched.select("doc_id", "n_shingles", "set_hash")

@@ -98,8 +98,11 @@ def test_fingerprints_compose():
     assert (exact_dedup.combine(left, right, 3300) == exact_dedup.fingerprint(data, powers)).all()
 
 
-@pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
-def test_near_groups(docs, known, words, percent):
+@pytest.mark.parametrize("words, percent, most", [(3, 85, near_dedup.SET_BLOCK), (5, 80, near_dedup.SET_BLOCK), (3, 85, 2)])
+def test_near_groups(docs, known, words, percent, most, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SET_BLOCK", most)
+    monkeypatch.setattr(near_dedup, "SIGNATURE_BLOCK", most)
+    monkeypatch.setattr(near_dedup, "LEADS", 1)
     sets = {}
     for doc, text in known.items():
         own = text.encode().lower().split()
@@ -116,6 +119,35 @@ def test_near_groups(docs, known, words, percent):
     assert found == {doc: (len(sets[doc]), first[doc]) for doc in known}
 
 
+def test_links_between_parts_of_a_large_group(spark):
+    """Chains of numbers, in which only neighbours are alike, are cut into parts that tear every link."""
+    rows = [(group, 60, group * 100 + i) for group in range(3) for i in range(60) if group < 2 or i % 3]
+    groups = spark.createDataFrame(rows, "group long, size long, doc_id long")
+
+    def likeness(payloads):
+        values = payloads.to_numpy()
+        return lambda item, others: abs(values[others] - values[item]) == 1
+
+    found = near_dedup.connected(groups, 7, lambda r: r.withColumn("payload", r.doc_id), likeness).collect()
+    assert {r.node: r.component for r in found} == {d: g * 100 if g < 2 else d - (d % 100 % 3 == 2) for g, _, d in rows}
+
+
+def test_near_copies_cost_as_much_as_they_are_many(spark, monkeypatch):
+    """Four times the copies are compared in about four times the rows."""
+    sent = []
+    links = near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda members, likeness: sent.append(members.selectExpr("sum(size(blocks))").first()[0]) or links(members, likeness))
+    monkeypatch.setattr(near_dedup, "SET_BLOCK", 50)
+    words = [f"w{i}" for i in range(300)]
+    totals = []
+    for copies in (300, 1200):
+        rows = [(i, " ".join([*words[: i % 290], f"x{i}", *words[i % 290 + 1 :]])) for i in range(copies)]
+        assert {r.component_id for r in near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {0}
+        totals.append(sent[-1])
+        sent.clear()
+    assert totals[1] < 5 * totals[0]
+
+
 @pytest.mark.parametrize("together", [repeats.TOGETHER, 2])
 def test_repeats(docs, known, together):
     seen, expected = set(), {}
