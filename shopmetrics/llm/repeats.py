@@ -77,31 +77,31 @@ class Parser:
 
 
 def parsed(docs: DataFrame) -> DataFrame:
-    """trigger, phrase, doc_id, first and last (string starts) of all phrases in (doc_id, body)."""
+    """trigger, phrase, doc_id, copy, first and last (string starts) of all phrases in (doc_id, copy, body)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = Parser()
+        parser, names = Parser(), ["trigger", "phrase", "doc_id", "copy", "first", "last"]
         for batch in batches:
             data, bounds = bytes_and_bounds(batch.column("body"))
-            ids, found, size = batch.column("doc_id").to_numpy(), [], 0
+            ids, copies, found, size = batch.column("doc_id").to_numpy(), batch.column("copy").to_numpy(), [], 0
             for row, (a, b) in enumerate(zip(bounds, bounds[1:])):
                 for at, block in parser.blocks(data[a:b]):
                     first, last, _, trigger, phrase = parser.phrases(block)
-                    found.append(((trigger >> np.uint64(32)).astype(np.uint32).view(np.int32), phrase.astype(np.int64), np.full(len(first), ids[row]), first + at, last + at))
+                    found.append(((trigger >> np.uint64(32)).astype(np.uint32).view(np.int32), phrase.astype(np.int64), np.full(len(first), ids[row]), np.full(len(first), copies[row]), first + at, last + at))
                     size += len(first)
                 if found and (size > 200_000 or row == len(ids) - 1):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["trigger", "phrase", "doc_id", "first", "last"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
                     found, size = [], 0
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["trigger", "phrase", "doc_id", "first", "last"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
 
-    return docs.mapInArrow(run, "trigger int, phrase long, doc_id long, first long, last long")
+    return docs.mapInArrow(run, "trigger int, phrase long, doc_id long, copy int, first long, last long")
 
 
 def _open_strings(texts: DataFrame) -> DataFrame:
-    """hash, doc_id and first of each string in the phrases that are still in question.
+    """hash, doc_id, copy and first of each string in the phrases that are still in question.
 
-    Expects doc_id, body and phrases, a list of (first, last) string starts.
+    Expects doc_id, copy, body and phrases, a list of (first, last) string starts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,14 +116,14 @@ def _open_strings(texts: DataFrame) -> DataFrame:
                     length = last[own] - first[own] + 1
                     starts = np.repeat(first[own] - at - np.cumsum(length) + length, length) + np.arange(length.sum())
                     hashes = parser.hashed(parser.sums(block), starts, starts + STRING).astype(np.int64)
-                    doc = np.full(len(starts), batch.column("doc_id")[row].as_py())
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(doc), pa.array(starts + at)], ["hash", "doc_id", "first"])
+                    doc, copy = (np.full(len(starts), batch.column(c)[row].as_py(), k) for c, k in (("doc_id", np.int64), ("copy", np.int32)))
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (hashes, doc, copy, starts + at)], ["hash", "doc_id", "copy", "first"])
 
-    return texts.mapInArrow(run, "hash long, doc_id long, first long")
+    return texts.mapInArrow(run, "hash long, doc_id long, copy int, first long")
 
 
 def _phrase_texts(texts: DataFrame) -> DataFrame:
-    """trigger, doc_id, first and text of the phrases listed in (doc_id, body, phrases)."""
+    """trigger, doc_id, copy, first and text of the phrases listed in (doc_id, copy, body, phrases)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,14 +136,14 @@ def _phrase_texts(texts: DataFrame) -> DataFrame:
                 part = slice(at, at + 10_000)
                 starts, ends = bounds[rows[part]] + first[part], bounds[rows[part]] + last[part] + STRING
                 cut = pa.array([data[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
-                ids = batch.column("doc_id").take(pa.array(rows[part]))
-                yield pa.RecordBatch.from_arrays([phrases.field("trigger")[part], ids, phrases.field("first")[part], cut], ["trigger", "doc_id", "first", "text"])
+                ids = [batch.column(c).take(pa.array(rows[part])) for c in ("doc_id", "copy")]
+                yield pa.RecordBatch.from_arrays([phrases.field("trigger")[part], *ids, phrases.field("first")[part], cut], ["trigger", "doc_id", "copy", "first", "text"])
 
-    return texts.mapInArrow(run, "trigger int, doc_id long, first long, text binary")
+    return texts.mapInArrow(run, "trigger int, doc_id long, copy int, first long, text binary")
 
 
 def _later_strings(groups: DataFrame) -> DataFrame:
-    """doc_id and first of each string that has an earlier equal in its group's phrases."""
+    """doc_id, copy and first of each string that has an earlier equal in its group's phrases."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = Parser()
@@ -160,39 +160,44 @@ def _later_strings(groups: DataFrame) -> DataFrame:
                     own = (owner >= at) & (owner < at + 1000)
                     starts = bounds[owner[own]] + inside[own] - low
                     hashes[own] = parser.hashed(parser.sums(data[low:high]), starts, starts + STRING)
-                doc, first = phrases.field("doc_id").to_numpy()[owner], phrases.field("first").to_numpy()[owner] + inside
-                order = np.lexsort((first, doc, hashes))
-                later = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
-                yield pa.RecordBatch.from_arrays([pa.array(doc[later]), pa.array(first[later])], ["doc_id", "first"])
+                doc, copy, first = (phrases.field(c).to_numpy()[owner] for c in ("doc_id", "copy", "first"))
+                first = first + inside
+                order = np.lexsort((first, copy, doc, hashes))
+                opens = np.flatnonzero(np.append(True, hashes[order[1:]] != hashes[order[:-1]]))
+                lead = order[np.repeat(opens, np.diff(np.append(opens, len(order))))]
+                # A row that occurs twice does not repeat itself.
+                later = order[(doc[order] != doc[lead]) | (copy[order] != copy[lead]) | (first[order] != first[lead])]
+                yield pa.RecordBatch.from_arrays([pa.array(c[later]) for c in (doc, copy, first)], ["doc_id", "copy", "first"])
 
-    return groups.mapInArrow(run, "doc_id long, first long")
+    return groups.mapInArrow(run, "doc_id long, copy int, first long")
 
 
-def repeated_strings(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
-    """doc_id, first and last: starts of 100-byte strings that stand earlier in ``docs`` (doc_id, body).
+def repeated_strings(docs: DataFrame, keys: list[str], together: int = TOGETHER) -> DataFrame:
+    """doc_id, copy, first and last: starts of 100-byte strings that stand earlier in ``docs`` (doc_id, copy, body).
 
+    ``keys`` are the columns that tell texts apart: doc_id, and copy if ids repeat.
     Up to ``together`` phrases with one trigger are searched by one task; the
     strings of more are dealt out over the cluster.
     """
-    same_trigger, same_phrase = Window.partitionBy("trigger"), Window.partitionBy("trigger", "phrase").orderBy("doc_id", "first")
+    same_trigger, same_phrase = Window.partitionBy("trigger"), Window.partitionBy("trigger", "phrase").orderBy("doc_id", "copy", "first")
     shared = stored(
         parsed(docs)
-        .withColumn("again", F.row_number().over(same_phrase) > 1)
+        .withColumn("again", F.rank().over(same_phrase) > 1)
         .withColumn("kinds", F.sum(F.when(F.col("again"), 0).otherwise(1)).over(same_trigger))
         .where("again or kinds > 1")
-        .select("trigger", "doc_id", "first", "last", "again", "kinds"),
+        .select("trigger", "doc_id", "copy", "first", "last", "again", "kinds"),
         "repeat-phrases",
     )
 
     def texts(which: str) -> DataFrame:
-        listed = shared.where("not again").where(which).groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "first", "last")).alias("phrases"))
-        return docs.join(listed, "doc_id").select("doc_id", "body", "phrases")
+        listed = shared.where("not again").where(which).groupBy(*keys).agg(F.collect_list(F.struct("trigger", "first", "last")).alias("phrases"))
+        return docs.join(listed, keys).select("doc_id", "copy", "body", "phrases")
 
-    groups = _phrase_texts(texts(f"kinds <= {together}")).groupBy("trigger").agg(F.collect_list(F.struct("doc_id", "first", "text")).alias("phrases"))
-    by_string = Window.partitionBy("hash").orderBy("doc_id", "first")
-    dealt = _open_strings(texts(f"kinds > {together}")).withColumn("again", F.row_number().over(by_string) > 1).where("again")
-    later = _later_strings(groups.select("phrases")).union(dealt.select("doc_id", "first"))
-    return shared.where("again").select("doc_id", "first", "last").union(later.select("doc_id", "first", F.col("first").alias("last")))
+    groups = _phrase_texts(texts(f"kinds <= {together}")).groupBy("trigger").agg(F.collect_list(F.struct("doc_id", "copy", "first", "text")).alias("phrases"))
+    by_string = Window.partitionBy("hash").orderBy("doc_id", "copy", "first")
+    dealt = _open_strings(texts(f"kinds > {together}")).withColumn("again", F.rank().over(by_string) > 1).where("again")
+    later = _later_strings(groups.select("phrases")).union(dealt.select("doc_id", "copy", "first"))
+    return shared.where("again").select("doc_id", "copy", "first", "last").union(later.select("doc_id", "copy", "first", F.col("first").alias("last")))
 
 
 def without_repeats(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
@@ -203,13 +208,17 @@ def without_repeats(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
     same one. Whether a string repeats is judged on the texts as they came.
     Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept
     (the remaining bytes, which may end within a character). Null counts as
-    empty; texts under 100 bytes stay whole. Ids should be unique; rows without
-    one stay whole and make nothing else repeat. Other columns are ignored; an
-    empty table gives no rows.
+    empty; texts under 100 bytes stay whole. Different texts with one id follow each
+    other by their hash; rows that repeat both id and text are cut alike, and not
+    for repeating each other. Rows without an id stay whole and make nothing else
+    repeat. Other columns are ignored; an empty table gives no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("body"))
     named = rows.where("doc_id is not null")
-    cuts = repeated_strings(named, together).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
+    unique = named.groupBy("doc_id").count().where("count > 1").isEmpty()
+    keys = ["doc_id"] if unique else ["doc_id", "copy"]
+    named = named.select("doc_id", (F.lit(0) if unique else F.hash("body")).alias("copy"), "body")
+    cuts = repeated_strings(named, keys, together).groupBy(*keys).agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
@@ -231,7 +240,7 @@ def without_repeats(docs: DataFrame, together: int = TOGETHER) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
     # The same rows in the same order of columns: Spark then moves the texts once for all joins.
-    marked = named.join(cuts, "doc_id", "left").select("doc_id", "body", "cuts")
+    marked = named.join(cuts, keys, "left").select("doc_id", "body", "cuts")
     nameless = rows.where("doc_id is null").select("doc_id", "body", F.lit(None).cast(marked.schema["cuts"].dataType).alias("cuts"))
     return marked.union(nameless).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -162,6 +162,15 @@ def test_repeats(docs, known, together):
     assert {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs, together).collect()} == expected
 
 
+@pytest.mark.parametrize("together", [repeats.TOGETHER, 1])
+def test_repeats_with_repeated_ids(spark, together):
+    long, other = (" ".join(f"{w}{i}" for i in range(80)) for w in ("word", "else"))
+    rows = [(3, long), (3, "short"), (3, long), (5, f"new {long}"), (5, other), (7, f"{other} end"), (None, long)]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), together).collect()
+    kept = [(3, long), (3, "short"), (3, long), (5, "new "), (5, other), (7, " end"), (None, long)]
+    assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in found) == sorted((doc or 0, text) for doc, text in kept)
+
+
 def test_mixture_reaches_its_targets(docs, known):
     taken, target, sizes = {}, {}, {}
     source = {r.doc_id: r.source for r in docs.collect()}
