@@ -104,6 +104,23 @@ def _full_texts() -> dict[str, str]:
     return {f"{name} text": text for name, text in sorted(out.items())}
 
 
+def _identifiers(names: set[str]) -> dict[str, str]:
+    """SPDX tags of the licences ``names``, and short names as prose gives them."""
+    out = {}
+    for name in sorted(names):
+        out[f"{name} tag"] = f"SPDX-License-Identifier: {name}"
+        if re.search(r"\d", name):  # others, such as MIT, are words of their own
+            out[f"{name} id"] = f"under {name}"
+        if "GPL" in name:
+            out[f"{name} only"] = f"SPDX-License-Identifier: {name}-only"
+            out[f"{name} later"] = f"SPDX-License-Identifier: {name}-or-later"
+        if re.match("Apache|MPL|A?GPL|LGPL", name):
+            family, version = name.split("-")
+            out[f"{name} brief"] = f"under {family} {version}"
+            out[f"{name} joined"] = f"under {family}v{version.removesuffix('.0')}"
+    return out
+
+
 CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -113,6 +130,7 @@ CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 NOTICES = _short_notices() | _headers() | _full_texts() | NOTICES
+NOTICES |= _identifiers({name.split()[0] for name in NOTICES})
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: Parts of a version that are often left out: v3, 3.0 and 3 are the same.
 LOOSE = re.compile(r"\bv(?=\d)|(?<=\d)\.0\b")

@@ -312,10 +312,23 @@ def test_licences_despite_changed_words(spark):
     assert found == {(1, "MIT text"), (2, "MIT"), (3, None)}
 
 
+def test_short_forms_of_licences(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "SPDX-License-Identifier: BSD-3-Clause */": "BSD-3-Clause",
+        "Licensed under the GPL v3.": "GPL-3.0", "It is released under GPLv2.": "GPL-2.0", "Released under the LGPL v2.1": "LGPL-2.1",
+        "Released under the Apache 2.0 license.": "Apache-2.0", "Available under Apache-2.0.": "Apache-2.0", "She taught under MIT rules.": None, "Made under GPL.": None,
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in licences.licence_notices(rows).collect():
+        found.setdefault(r.doc_id, set()).add(r.licence and r.licence.split()[0])
+    assert found == {i: {name} for i, name in enumerate(texts.values())}
+
+
 def test_similar_licences_are_told_apart(spark):
     texts = {name: f"Some words before. {text} And after." for name, text in licences.NOTICES.items()}
     texts |= {"GPL-3.0 ": "Licensed under the GNU General Public License, version 3.0", "BSD ": "Licensed under the BSD License.", "": "Released under the Other License."}
-    kinds = (" header", " text", " name", " short", " ")
+    kinds = (" header", " text", " name", " short", " tag", " id", " only", " later", " brief", " joined", " ")
     numbers = dict(enumerate(texts))
     rows = spark.createDataFrame([(i, texts[name]) for i, name in numbers.items()], "doc_id long, text string").repartition(4)
     found = {}
