@@ -60,6 +60,7 @@ class KpiBuild:
         self.settings = settings
         self.database = database or default_database(self.target)
         self._facts: DataFrame | None = None
+        self._facts_of_sources = False  # whether the lines in the facts were built from these sources
         self._unpublished: dict[str, str] = {}  # folders of complete tables that readers don't see yet
 
     # ------------------------------------------------------------ helpers
@@ -130,9 +131,10 @@ class KpiBuild:
 
     def build_intermediates(self, publish: bool = True) -> None:
         s = self.sources
-        self._facts, self._unpublished = None, {}
+        self._facts, self._facts_of_sources, self._unpublished = None, False, {}
         self.write(C.CLEANSED_ORDERS, orders.cleansed_orders(s[ORDERS], s[ITEMS], s[PRODUCTS], self.settings))
         facts = self.facts()
+        self._facts_of_sources = True
         self.write(C.DAILY_USER_TYPES, lifecycle.daily_user_types_from_facts(facts, self.settings))
         self.write(C.MONTHLY_USER_TYPES, lifecycle.monthly_user_types(self.read(C.DAILY_USER_TYPES)))
         self.write(C.DAILY_USER_SALES, spend.daily_user_sales_from_facts(facts, s[USERS], self.settings))
@@ -228,10 +230,14 @@ class KpiBuild:
         A refresh leaves days behind its lookback as they are, so an outage leaves
         gaps, and retention counts miss later visits. Returns date, rows_before,
         rows_after, d1_14_before and d1_14_after of each replaced day; running
-        again replaces nothing.
+        again replaces nothing. After a refresh by this build, the user-days that it
+        derived from all source rows are read again instead of derived anew.
         """
         spec = C.DAILY_KPIS
-        fresh = KpiPipeline(self.sources, self.settings).daily_kpis.checkpoint()
+        if self._facts_of_sources:
+            fresh = self.mart("daily_kpis").checkpoint()
+        else:
+            fresh = KpiPipeline(self.sources, self.settings).daily_kpis.checkpoint()
         changed = quality.changed_days(self.read(spec), fresh).checkpoint()
         if changed.where("rows_after = 0").isEmpty():
             rows = fresh.join(changed.select("date"), "date", "left_semi").select(*spec.columns)

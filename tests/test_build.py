@@ -102,6 +102,14 @@ def test_repair_replaces_only_days_that_differ(spark, scratch_dir):
     assert build.repair_daily_kpis().collect() == []
 
 
+def test_repair_after_a_refresh_reads_no_source_again(spark, scratch_dir):
+    sources = frames(spark)
+    build = KpiBuild(spark, sources, scratch_dir)
+    build.refresh(dt.date(2024, 2, 8), ["daily_kpis"])
+    build.sources = {"site_users": sources["site_users"]}
+    assert build.repair_daily_kpis().collect() == []
+
+
 def test_repair_empties_days_that_should_not_exist(spark, scratch_dir):
     more = frames(spark, {"shop_orders": [*ORDERS, (900, 9, "Complete", ts("2023-06-01 00:00:00"))]})
     KpiBuild(spark, more, scratch_dir).full_build()
