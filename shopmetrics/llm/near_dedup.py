@@ -34,6 +34,8 @@ HASHES = BANDS * ROWS
 SIGNATURE_BLOCK, SET_BLOCK = 2000, 250
 #: Documents of a large group that each of its parts is compared with.
 LEADS = 8
+#: Words of 64 bits in the table that tells most documents without a group apart.
+MARKS = 1 << 18
 #: Standard errors that an estimate may fall short of the threshold.
 DOUBT = 5.0
 
@@ -210,6 +212,18 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "group long, doc_id long, blocks array<long>, payload array<long>")
 
 
+def among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose doc_id is among ``ids``, and a few others whose hash has the same place.
+
+    The table of places stays small however many ids there are, so it is sent to the
+    rows. A join with the ids afterwards then shuffles few texts that it drops.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * MARKS))
+    word, bit = F.floor(place / 64).alias("_word"), F.pmod(place, F.lit(64)).cast("int").alias("_bit")
+    marks = ids.select(word, bit).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks"))
+    return rows.select("*", word, bit).join(F.broadcast(marks), "_word").where(F.getbit("_marks", "_bit") == 1).select(*rows.columns)
+
+
 def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) by links between similar texts.
 
@@ -228,6 +242,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # An id with several texts takes part with one of them, the same in each run.
     chosen = same.groupBy(F.col("first_id").alias("doc_id")).agg(F.min(F.struct("n_shingles", "set_hash")).alias("set")).select("doc_id", "set.*")
     first = filled.join(chosen, ["doc_id", "n_shingles", "set_hash"], "left_semi").dropDuplicates(["doc_id"])
+    first = stored(first.select("doc_id", "signature", "bands"), "near-first")
 
     # Buckets with the same members are searched once.
     entries = first.select(F.explode("bands").alias("group"), "doc_id")
@@ -243,7 +258,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     sizes = likely.groupBy("component").agg(F.count("*").alias("size"))
     groups = stored(likely.join(sizes, "component").select(F.col("component").alias("group"), "size", F.col("node").alias("doc_id")), "near-groups")
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("body"))
+    texts = among(docs.select(F.col("doc_id").cast("long"), text_bytes().alias("body")), groups)
     sure = connected(groups, SET_BLOCK, lambda rows: _sets(rows.join(texts, "doc_id").select("group", "doc_id", "blocks", "body"), words), by_set(percent))
 
     return (

@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopmetrics.llm import exact_dedup, licences, mixing, near_dedup, packing, quality, repeats, stages, tables, toxicity, warc, winnowing
 
@@ -119,6 +120,18 @@ def test_near_groups(docs, known, words, percent, most, monkeypatch):
     assert found == {doc: (len(sets[doc]), first[doc]) for doc in known}
 
 
+def test_texts_without_a_group_are_left_out_before_the_join(spark, monkeypatch):
+    rows = spark.range(-2000, 2000).select(F.col("id").alias("doc_id"), F.lit("text").alias("body"))
+    ids = {-1999, -1, 0, 7, 1234}
+    wanted = spark.createDataFrame([(i,) for i in ids for _ in range(2)], "doc_id long")
+    assert ids <= {r.doc_id for r in near_dedup.among(rows, wanted).collect()}
+    assert near_dedup.among(rows, wanted).count() < 20
+    assert near_dedup.among(rows, wanted.limit(0)).count() == 0
+    monkeypatch.setattr(near_dedup, "MARKS", 2)  # every place is taken by many
+    many = rows.where("doc_id % 3 = 0")
+    assert many.join(near_dedup.among(rows, many), "doc_id").count() == many.count()
+
+
 def test_links_between_parts_of_a_large_group(spark):
     """Chains of numbers, in which only neighbours are alike, are cut into parts that tear every link."""
     rows = [(group, 60, group * 100 + i) for group in range(3) for i in range(60) if group < 2 or i % 3]
